@@ -88,7 +88,8 @@ def window_statistics(
         ok = ~(np.isnan(x).any(axis=1) | np.isnan(y).any(axis=1))
         x, y = x[ok], y[ok]
         if len(x) == 0:
-            return pd.DataFrame({SERIES: [], "split": [], "v": []})
+            return pd.DataFrame({SERIES: pd.Series([], dtype=object), "split": pd.Series([], dtype=object),
+                                 "v": pd.Series([], dtype=object)})
         v = np.concatenate([[float(len(x)), float((y * y).sum())], x.sum(0), y.sum(0), (x.T @ x).ravel(), (x.T @ y).ravel()])
         return pd.DataFrame({SERIES: [pdf[SERIES].iloc[0]], "split": [pdf["split"].iloc[0]], "v": [v]})
 
@@ -123,7 +124,7 @@ def fit_models(
     seq_len: int,
     pred_len: int,
     lambdas: Sequence[float] = (1.0,),
-    penalty_per: str = "window",
+    penalty_per: str = "element",
 ) -> DataFrame:
     """Solve the ridge problem per series for each penalty.
 

@@ -52,13 +52,19 @@ def sum_type(dtype: T.DataType) -> T.DataType:
 
 
 def totals(name: str, value: Column, dtype: T.DataType, w: WindowSpec, squares: bool = False) -> dict[str, Column]:
-    """Running count and sum (and sum of squares) of ``value`` as named columns."""
+    """Running count and sum (and sum of squares) of ``value`` as named columns.
+
+    Totals start at 0, not NULL, so a window difference is defined even when
+    the key's first values are NULL.
+    """
     r = running(w)
-    out = {f"_n_{name}": F.count(value).over(r), f"_s_{name}": F.sum(value.cast(sum_type(dtype))).over(r)}
+    t = sum_type(dtype)
+    out = {f"_n_{name}": F.count(value).over(r), f"_s_{name}": F.coalesce(F.sum(value.cast(t)).over(r), F.lit(0).cast(t))}
     if squares:
         d = value.cast(FINE)
-        out[f"_s_{name}"] = F.sum(d).over(r)
-        out[f"_q_{name}"] = F.sum((d * d).cast(T.DecimalType(38, 12))).over(r)
+        out[f"_s_{name}"] = F.coalesce(F.sum(d).over(r), F.lit(0).cast(FINE))
+        sq = T.DecimalType(38, 12)
+        out[f"_q_{name}"] = F.coalesce(F.sum((d * d).cast(sq)).over(r), F.lit(0).cast(sq))
     return out
 
 
@@ -67,7 +73,7 @@ def product_totals(name: str, factor: Column, w: WindowSpec) -> dict[str, Column
     r = running(w)
     return {
         f"_n_{name}": F.count(factor).over(r),
-        f"_lg_{name}": F.sum(F.when(factor != 0, F.log(F.abs(factor)))).over(r),
+        f"_lg_{name}": F.coalesce(F.sum(F.when(factor != 0, F.log(F.abs(factor)))).over(r), F.lit(0.0)),
         f"_z_{name}": F.sum(F.when(factor == 0, 1).otherwise(0)).over(r),
         f"_ng_{name}": F.sum(F.when(factor < 0, 1).otherwise(0)).over(r),
     }

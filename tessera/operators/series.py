@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.session import shared_dir
+
 
 def row_positions(df: DataFrame, key: Sequence[str], order: Sequence[str | Column], pos: str = "i",
                   count: str | None = "n_rows") -> DataFrame:
@@ -29,12 +31,18 @@ def row_positions(df: DataFrame, key: Sequence[str], order: Sequence[str | Colum
     ``monotonically_increasing_id`` runs in row order, so a row's position is
     the rows of its key in earlier partitions plus its distance from the key's
     first row in its own partition. The offsets come from a table with one row
-    per (key, partition). Persist or write the result before reusing it.
+    per (key, partition).
+
+    Partition ids and row ids are only stable within one evaluation, and the
+    sort is read twice (for the offsets and for the rows), so the tagged sort
+    is checkpointed to the shared checkpoint folder first; this also cuts the
+    lineage, so a lost executor never recomputes different positions.
     """
     key = list(key)
+    shared_dir(df.sparkSession)
     orders = [F.col(o) if isinstance(o, str) else o for o in order]
     ordered = df.orderBy(*[F.col(k) for k in key], *orders)
-    tagged = ordered.withColumns({"_pid": F.spark_partition_id(), "_mid": F.monotonically_increasing_id()})
+    tagged = ordered.withColumns({"_pid": F.spark_partition_id(), "_mid": F.monotonically_increasing_id()}).checkpoint(eager=True)
     parts = tagged.groupBy(*key, "_pid").agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_cnt"))
     before = Window.partitionBy(*key).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     parts = parts.select(
