@@ -108,7 +108,7 @@ def test_ridge_matches_closed_form(spark):
         X, Y = np.array(xs), np.array(ys)
         assert m["n_train_windows"] == len(X)
         Xc, Yc = X - X.mean(0), Y - Y.mean(0)
-        W = np.linalg.solve(Xc.T @ Xc + 0.5 * len(X) * np.eye(X.shape[1]), Xc.T @ Yc)
+        W = np.linalg.solve(Xc.T @ Xc + 0.5 * len(X) * Y.shape[1] * np.eye(X.shape[1]), Xc.T @ Yc)
         b = Y.mean(0) - W.T @ X.mean(0)
         assert np.allclose(np.array(m["w"]).reshape(W.shape), W, atol=1e-8)
         assert m["train_mse"] == pytest.approx(float(((X @ W + b - Y) ** 2).mean()), rel=1e-8)
