@@ -112,3 +112,35 @@ def product_from(zeros: Column, negatives: Column, logs: Column) -> Column:
 def sliding(agg: Column, w: WindowSpec, n: int) -> Column:
     """A native sliding-frame aggregate over the last ``n`` rows."""
     return agg.over(trailing(w, n))
+
+
+def extreme_levels(df, columns: dict[str, str], w: WindowSpec, longest: int):
+    """Add ``_{kind}{k}_{column}``: the extreme (``kind`` is ``max`` or ``min``)
+    over the last ``2**k`` rows, for every ``k`` with ``2**k <= longest``.
+
+    Each level combines two halves of the previous one with a ``lag``, so an
+    extreme over ``n`` rows costs ``log2(n)`` cheap window stages instead of
+    ``n`` updates per row in a sliding frame. NULLs are skipped like in
+    ``max``/``min``; use :func:`full` with a window count for pandas semantics.
+    """
+    df = df.withColumns({f"_{kind}0_{c}": F.col(c) for c, kind in columns.items()})
+    k = 1
+    while 2 ** k <= longest:
+        level = {}
+        for c, kind in columns.items():
+            pick = F.greatest if kind == "max" else F.least
+            prev = f"_{kind}{k - 1}_{c}"
+            level[f"_{kind}{k}_{c}"] = pick(F.col(prev), F.lag(prev, 2 ** (k - 1)).over(w))
+        df = df.withColumns(level)
+        k += 1
+    return df
+
+
+def window_extreme(column: str, n: int, w: WindowSpec, kind: str = "max") -> Column:
+    """Extreme over the last ``n`` rows from the levels of :func:`extreme_levels`."""
+    k = n.bit_length() - 1
+    level = f"_{kind}{k}_{column}"
+    if 2 ** k == n:
+        return F.col(level)
+    pick = F.greatest if kind == "max" else F.least
+    return pick(F.col(level), F.lag(level, n - 2 ** k).over(w))

@@ -99,19 +99,21 @@ def compute_features(
     def dtype_of(c):
         return {"bigint": T.LongType(), "int": T.IntegerType()}.get(types.get(c, "double"), T.DoubleType())
 
-    # Stage 1: running totals, sliding extremes, Bollinger moments, previous values.
+    # Extremes: doubling levels of highs and lows (log2 of the longest window stages).
+    longest = max([*cfg.high_low_days, cfg.stoch_window])
+    df = R.extreme_levels(df, {"adj_high": "max", "adj_low": "min"}, w, longest)
+
+    # Stage 1: running totals, Bollinger moments, previous values.
     s1: dict[str, Column] = {}
     for name, c in ROLLED.items():
         s1.update(R.totals(name, F.col(c), dtype_of(c), w))
     s1.update(R.totals("ret", F.col("return_pct"), T.DoubleType(), w, squares=True))
     factor = F.lit(1.0) + F.col("return_pct") / F.lit(100.0)
     s1.update({k: v for k, v in R.product_totals("fac", factor, w).items()})
-    for m in cfg.high_low_days:
-        s1[f"high_{m}"] = R.full(R.sliding(F.count("adj_high"), w, m), m, R.sliding(F.max("adj_high"), w, m))
-        s1[f"low_{m}"] = R.full(R.sliding(F.count("adj_low"), w, m), m, R.sliding(F.min("adj_low"), w, m))
-    k = cfg.stoch_window
-    s1["_hi_k"] = R.full(R.sliding(F.count("adj_high"), w, k), k, R.sliding(F.max("adj_high"), w, k))
-    s1["_lo_k"] = R.full(R.sliding(F.count("adj_low"), w, k), k, R.sliding(F.min("adj_low"), w, k))
+    s1.update({"_n_high": F.count("adj_high").over(R.running(w)), "_n_low": F.count("adj_low").over(R.running(w))})
+    for m in sorted({*cfg.high_low_days, cfg.stoch_window}):
+        s1[f"_hi_{m}"] = R.window_extreme("adj_high", m, w, "max")
+        s1[f"_lo_{m}"] = R.window_extreme("adj_low", m, w, "min")
     b = cfg.bb_window
     bb_n = R.sliding(F.count("adj_close"), w, b)
     bb_mean = R.sliding(F.avg("adj_close"), w, b)
@@ -139,12 +141,18 @@ def compute_features(
         s2[f"_lg_fac_{n}"] = R.back("_lg_fac", n, w)
         s2[f"_z_fac_{n}"] = R.back("_z_fac", n, w)
         s2[f"_ng_fac_{n}"] = R.back("_ng_fac", n, w)
+    for m in sorted({*cfg.high_low_days, cfg.stoch_window}):
+        s2[f"_xh_{m}"] = R.full(R.back("_n_high", m, w), m, F.col(f"_hi_{m}"))
+        s2[f"_xl_{m}"] = R.full(R.back("_n_low", m, w), m, F.col(f"_lo_{m}"))
     s2["_prev_upper"] = F.lag("bb_upper").over(w)
     s2["_prev_lower"] = F.lag("bb_lower").over(w)
     df = df.withColumns(s2)
 
     # Stage 3: means, sums, returns, volatility and ratios.
     s3: dict[str, Column] = {}
+    for m in cfg.high_low_days:
+        s3[f"high_{m}"] = F.col(f"_xh_{m}")
+        s3[f"low_{m}"] = F.col(f"_xl_{m}")
     exponent_days = {n: (n if cfg.annualize_exponent_textbook else max(cfg.agg_days)) for n in n_list}
     root_year = float(cfg.trading_days_per_year) ** 0.5
     for n in n_list:
@@ -180,9 +188,10 @@ def compute_features(
         vol = F.col(f"volatility_{n}")
         s4[f"volatility_{n}_ann"] = vol * F.lit(root_year) if cfg.volatility_textbook else vol / F.lit(root_year)
     for m in cfg.high_low_days:
-        s4[f"high_{m}_disparity"] = pct("adj_close", f"high_{m}")
-        s4[f"low_{m}_disparity"] = pct("adj_close", f"low_{m}")
-    s4["fast_k"] = pct(F.col("adj_close") - F.col("_lo_k"), F.col("_hi_k") - F.col("_lo_k"))
+        s4[f"high_{m}_disparity"] = pct("adj_close", f"_xh_{m}")
+        s4[f"low_{m}_disparity"] = pct("adj_close", f"_xl_{m}")
+    k = cfg.stoch_window
+    s4["fast_k"] = pct(F.col("adj_close") - F.col(f"_xl_{k}"), F.col(f"_xh_{k}") - F.col(f"_xl_{k}"))
     s4["excess_return"] = F.col("return_pct") - F.col("market_return")
     s4["value_to_market_cap"] = pct("traded_value", "market_market_cap")
     s4["value_to_market_value"] = pct("traded_value", "market_traded_value")

@@ -1,7 +1,11 @@
 """Writing tables: create, append, keyed upsert and versioned insert.
 
-A table is a folder of Parquet files. Its schema, with key and version
-columns flagged in the field metadata, is kept in the hidden ``_schema``
+A table is a folder of Parquet files. Partitioned writes are clustered by the
+partition column first, so each partition gets one file per write task that
+holds it rather than one per input task; the partitions used here (a month
+of daily rows) are bounded by the number of symbols times the month's days.
+The schema, with key and version columns flagged in the field metadata, is
+kept in the hidden ``_schema``
 subfolder (Spark skips names starting with ``_`` when reading data), so an
 empty table still knows its columns and key. Writes go through Spark only, so
 any Hadoop-compatible shared file system works.
@@ -92,7 +96,7 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 
 def append_rows(df: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Append rows as they are: nothing is merged or removed."""
-    writer = df.write.mode("append")
+    writer = (df.repartition(F.col(partition_by)) if partition_by else df).write.mode("append")
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)
@@ -150,8 +154,8 @@ def upsert_by_key(
         winners = batch
     rest = target.join(batch.select(*key).distinct(), key, "left_anti")
     merged = rest.unionByName(winners)
-    stage = f"{(staging_root or path).rstrip('/')}/_staging-{uuid.uuid4().hex[:12]}"
-    writer = merged.write.mode("overwrite")
+    stage = f"{(staging_root or path).rstrip('/')}-staging-{uuid.uuid4().hex[:12]}"
+    writer = (merged.repartition(F.col(part)) if part else merged).write.mode("overwrite")
     if part:
         writer = writer.partitionBy(part)
     writer.parquet(stage)
@@ -195,7 +199,7 @@ def versioned_insert(
     observation = Observation("versioned_insert")
     observed = conformed.observe(observation, F.count(F.lit(1)).alias("rows"))
     part = _partition_column(stored)
-    writer = observed.write.mode("append")
+    writer = (observed.repartition(F.col(part)) if part else observed).write.mode("append")
     if part:
         writer = writer.partitionBy(part)
     writer.parquet(path)
