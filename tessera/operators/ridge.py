@@ -88,8 +88,10 @@ def window_statistics(
         ok = ~(np.isnan(x).any(axis=1) | np.isnan(y).any(axis=1))
         x, y = x[ok], y[ok]
         if len(x) == 0:
-            return pd.DataFrame({SERIES: pd.Series([], dtype=object), "split": pd.Series([], dtype=object),
-                                 "v": pd.Series([], dtype=object)})
+            # No complete window in this block: report a zero count so the
+            # series still appears.
+            v = np.zeros(2)
+            return pd.DataFrame({SERIES: [pdf[SERIES].iloc[0]], "split": [pdf["split"].iloc[0]], "v": [v]})
         v = np.concatenate([[float(len(x)), float((y * y).sum())], x.sum(0), y.sum(0), (x.T @ x).ravel(), (x.T @ y).ravel()])
         return pd.DataFrame({SERIES: [pdf[SERIES].iloc[0]], "split": [pdf["split"].iloc[0]], "v": [v]})
 
@@ -147,7 +149,8 @@ def fit_models(
             by_split[split] = _unpack(v, p, q)
         out = []
         if "train" not in by_split or by_split["train"][0] < 1:
-            return pd.DataFrame(columns=[f.name for f in MODEL_SCHEMA.fields])
+            rows = [(series, lam, 0, None, None, p, q, None, None) for lam in lams]
+            return pd.DataFrame(rows, columns=[f.name for f in MODEL_SCHEMA.fields])
         n, yy, sx, sy, sxx, sxy = by_split["train"]
         mx, my = sx / n, sy / n
         cxx = sxx - n * np.outer(mx, mx)
@@ -216,9 +219,12 @@ def score_windows(
         starts, x, y = _windows(pdf, channels, seq_len, pred_len, block_rows)
         if len(starts) == 0:
             return pd.DataFrame(columns=[f.name for f in out_schema.fields])
-        w = np.asarray(model["w"].iloc[0], dtype="float64").reshape(seq_len * c, pred_len * c)
-        b = np.asarray(model["b"].iloc[0], dtype="float64")
-        pred = x @ w + b
+        if model["w"].iloc[0] is None:
+            pred = np.full(y.shape, np.nan)
+        else:
+            w = np.asarray(model["w"].iloc[0], dtype="float64").reshape(seq_len * c, pred_len * c)
+            b = np.asarray(model["b"].iloc[0], dtype="float64")
+            pred = x @ w + b
         pred[np.isnan(x).any(axis=1)] = np.nan
         n = len(starts)
         steps = np.tile(np.repeat(np.arange(1, pred_len + 1), c), n)
@@ -262,8 +268,11 @@ def predict_windows(windows: DataFrame, models: DataFrame, pred_len: int, n_chan
             rows = []
             for _, r in pdf.iterrows():
                 x = np.array([[np.nan if v is None else v for v in row] for row in r["x"]], dtype="float64").ravel()
-                w = np.asarray(r["w"], dtype="float64").reshape(len(x), pred_len * n_channels)
-                pred = x @ w + np.asarray(r["b"], dtype="float64")
+                if r["w"] is None:
+                    pred = np.full(pred_len * n_channels, np.nan)
+                else:
+                    w = np.asarray(r["w"], dtype="float64").reshape(len(x), pred_len * n_channels)
+                    pred = x @ w + np.asarray(r["b"], dtype="float64")
                 if np.isnan(x).any():
                     pred[:] = np.nan
                 for k, value in enumerate(pred):

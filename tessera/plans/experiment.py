@@ -56,10 +56,8 @@ def run_experiment(
     scored = ridge.score_windows(rows, models, channels, seq_len, label_len, pred_len, "test")
     _write_run(scored, f"{base}/predictions", run_id)
     predictions = _read_run(spark, f"{base}/predictions", run_id)
-    metrics = FC.error_metrics(predictions.drop("run_id")).join(
-        predictions.groupBy(FC.SERIES).agg(F.countDistinct("window_id").cast("bigint").alias("n_test_windows")),
-        FC.SERIES,
-    )
+    windows = predictions.groupBy(FC.SERIES).agg(F.countDistinct("window_id").cast("bigint").alias("n_test_windows"))
+    metrics = windows.join(FC.error_metrics(predictions.drop("run_id")), FC.SERIES, "left")
     _write_run(metrics.select(FC.SERIES, "n_test_windows", "mae", "mse", "rmse", "mape", "mspe"), f"{base}/metrics", run_id)
     return {
         "models": models,
