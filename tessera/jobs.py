@@ -402,13 +402,16 @@ def distinct_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def order_rows(spark: SparkSession, root: str) -> DataFrame:
-    """All bars by symbol, newest date first, largest cap first, with positions."""
-    from pyspark.sql import Window
+    """All bars by symbol, newest date first, largest cap first, with positions.
 
-    prices = TB.read_input(spark, root, "prices")
+    Positions come from a range-partitioned sort with per-partition offsets,
+    so numbering the whole table never runs in one task."""
+    from tessera.operators.series import row_positions
+
+    prices = TB.read_input(spark, root, "prices").withColumn("_all", F.lit(0))
     order = TB.sort_columns(["symbol", "trade_date DESC", "market_cap DESC"])
-    ranked = prices.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
-    return ranked.select("position", *PRICE_NAMES).orderBy("position")
+    ranked = row_positions(prices, ["_all"], order, "_p", None)
+    return ranked.select((F.col("_p") + 1).alias("position"), *PRICE_NAMES).orderBy("position")
 
 
 def latest_per_key(spark: SparkSession, root: str) -> DataFrame:
