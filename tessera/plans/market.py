@@ -165,6 +165,7 @@ def adjusted_panel(
     bars: DataFrame | None = None,
     keep: list[str] | None = None,
     universe: DataFrame | None = None,
+    index_join: str = "inner",
 ) -> DataFrame:
     """The par-adjusted daily panel every feature reads.
 
@@ -183,7 +184,11 @@ def adjusted_panel(
     if universe is None:
         universe = eligible_universe(listings, market_index, start, end)
     bars = distinct_prices(prices) if bars is None else bars
-    panel = universe.join(prepared, ["trade_date", "market"], "inner").join(bars, ["trade_date", "symbol"], "left")
+    if index_join == "inner":
+        joined = universe.join(prepared, ["trade_date", "market"], "inner")
+    else:
+        joined = prepared.join(universe, ["trade_date", "market"], "left")
+    panel = joined.join(bars, ["trade_date", "symbol"], "left")
     whole_history = Window.partitionBy("symbol").orderBy("trade_date").rowsBetween(
         Window.unboundedPreceding, Window.unboundedFollowing
     )
