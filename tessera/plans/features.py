@@ -94,7 +94,12 @@ def compute_features(
     types = dict(panel.dtypes)
     df = panel
     if indicators:
-        df = with_indicators(df, KEY, ORDER, "adj_close", cfg.macd_fast, cfg.macd_slow, cfg.macd_sign, cfg.rsi_window)
+        # Only the close goes through Python; the four indicator columns come
+        # back by a join that adaptive execution broadcasts when they are small.
+        narrow = df.select(KEY, ORDER, "adj_close")
+        lines = with_indicators(narrow, KEY, ORDER, "adj_close", cfg.macd_fast, cfg.macd_slow, cfg.macd_sign,
+                                cfg.rsi_window).drop("adj_close")
+        df = df.join(lines, [KEY, ORDER], "left")
 
     def dtype_of(c):
         return {"bigint": T.LongType(), "int": T.IntegerType()}.get(types.get(c, "double"), T.DoubleType())
