@@ -36,9 +36,9 @@ from tessera.streaming import revisions as SR
 CONFIG = FeatureConfig()
 # Fixed run parameters of the registered jobs.
 RUN_TS = dt.datetime(2025, 1, 2, 9, 0, 0)
-UPLOAD_DATE = dt.date(2024, 7, 1)
+UPLOAD_DATE = dt.date(2020, 7, 1)
 LAST_STORED = dt.date(2024, 6, 28)
-RESTATE_CUTOFF = dt.date(2024, 6, 30)
+RESTATE_CUTOFF = UPLOAD_DATE - dt.timedelta(days=1)
 SCAN_START, SCAN_END = dt.date(2020, 1, 1), dt.date(2020, 12, 31)
 COUNT_START, COUNT_END = dt.date(2024, 1, 1), dt.date(2024, 12, 31)
 SEQ_LEN, LABEL_LEN, PRED_LEN = 96, 48, 24
