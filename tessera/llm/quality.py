@@ -11,10 +11,7 @@ labels train a linear scorer over hashed features, which judges all documents.
 from __future__ import annotations
 
 import math
-import re
 from dataclasses import dataclass
-from itertools import chain
-from operator import eq
 
 import numpy as np
 import pandas as pd
@@ -25,65 +22,114 @@ from pyspark.sql import functions as F
 from tessera.llm.staging import read_table, staged
 from tessera.session import ship_package
 
-FEATURES = 1 << 18
-STEM_LETTERS = 4
-SYMBOL_RUN = re.compile(r"[^\w\s]{3,}")
-MAX_KNOWN_WORDS = 500_000
-#: Share of words from which each labeller fires, by measure of ``shape``.
-LABELLERS = {"symbol_runs": 0.2, "symbols": 0.35, "upper": 0.3, "exclaimed": 0.2, "bars": 0.1, "stutter": 0.2, "few_words": 0.8}
-VOTES = (*LABELLERS, "insult", "insults")
+FEATURE_BITS = 18
+FEATURES = 1 << FEATURE_BITS
+STEM_BYTES = 4
+#: The measure of ``shape`` from which each labeller fires.
+LABELLERS = {
+    "symbols": 0.1, "symbol_runs": 0.2,  # noise
+    "upper": 0.3, "exclaimed": 0.2,  # shouting
+    "bars": 0.1, "lone_signs": 0.15,  # table debris
+    "stutter": 0.2, "few_words": 0.7,  # repetition
+}
+#: Hashed features that mark insults come in pairs, a word and its stem.
+INSULTS = {"insult": 2, "insults": 4}
+VOTES = (*LABELLERS, *INSULTS)
 #: Fewer words say little about the shape of a text.
 MIN_SHAPE_WORDS = 10
 
+NOISE = [*b"!#$%&*+/<=>@\\^_`{|}~"]
+SIGN = np.array([not (b >= 128 or chr(b).isalnum() or chr(b).isspace()) for b in range(256)])
 
-def shape(words: list[str], text: str) -> dict[str, float]:
-    """Measures of a text from 0 to 1 that are near 0 in prose."""
+
+def shape(text: str, words: np.ndarray) -> dict[str, float]:
+    """Measures of a text from 0 to 1 that are near 0 in prose; ``words`` has a hash of each word."""
     n = len(words)
     if n < MIN_SHAPE_WORDS:
         return dict.fromkeys(LABELLERS, 0.0)
-    letters = sum(map(len, re.findall(r"\w+", text)))
-    return {
-        "symbol_runs": min(1.0, len(SYMBOL_RUN.findall(text)) / n),
-        "symbols": 1 - letters / max(1, sum(map(len, words))),
-        "upper": sum(w.isupper() and len(w) > 1 for w in words) / n,
-        "exclaimed": min(1.0, text.count("!!") / n),
-        "bars": words.count("|") / n,
-        "stutter": sum(map(eq, words, words[1:])) / n,
-        "few_words": 1 - min(1.0, len(set(words)) / min(n, 100)),
-    }
+    data = np.frombuffer(f" {text} ".encode(), np.uint8)
+    count = np.bincount(data, minlength=256)
+    upper, lower = count[65:91].sum(), count[97:123].sum()
+    signs = np.flatnonzero(SIGN[data])
+    before, here, after = data[signs - 1], data[signs], data[signs + 1]
+    measures = (
+        count[NOISE].sum() / len(data),
+        (here == after).sum() / n,
+        upper / max(1, upper + lower),
+        count[33] / n,
+        count[124] / n,
+        ((before == 32) & (after == 32)).sum() / n,
+        (words[1:] == words[:-1]).sum() / n,
+        1 - len(np.unique(words)) / min(n, 100),
+    )
+    return {name: min(1.0, max(0.0, float(m))) for name, m in zip(LABELLERS, measures)}
+
 
+#: Bytes of a text hashed at once.
+TEXT_BLOCK = 1 << 18
+BASE = 0x9E3779B97F4A7C15
 
-def _feature(name: str) -> int:
-    return xxhash.xxh32_intdigest(name) % FEATURES
 
+def _powers(base: int) -> np.ndarray:
+    factors = np.full(TEXT_BLOCK + 3, base, np.uint64)
+    factors[0] = 1
+    return np.cumprod(factors, dtype=np.uint64)
 
-class FeatureReader:
-    """Hashed features of texts: each word, its first letters, and the shape in steps of a tenth."""
 
-    def __init__(self):
-        self.known: dict[str, tuple[int, ...]] = {}
+#: Words end at every ASCII character that is no letter.
+WORD_BYTES = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
+POWERS, INVERSE_POWERS = _powers(BASE), _powers(pow(BASE, -1, 1 << 64))
 
-    def _word(self, word: str) -> tuple[int, ...]:
-        letters = word.lower().strip(".,;:!?*$%&#|\"'()")
-        found = (_feature("w " + letters), _feature("s " + letters[:STEM_LETTERS])) if len(letters) >= STEM_LETTERS else ()
-        if len(self.known) > MAX_KNOWN_WORDS:
-            self.known.clear()
-        self.known[word] = found
-        return found
 
-    def read(self, text: str | None) -> tuple[np.ndarray, dict[str, float]]:
-        words = (text or "").split()
-        known = self.known
-        measures = shape(words, text or "")
-        found = set(chain.from_iterable(known[w] if w in known else self._word(w) for w in set(words)))
-        found.update(_feature(f"m {name} {int(value * 10)}") for name, value in measures.items() if value >= 0.1)
-        return np.fromiter(found, np.int32, len(found)), measures
+def _hash_words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words, and of the stems of those with enough letters.
+
+    A word's hash is a difference of running sums of byte * BASE^position,
+    divided by BASE^start, so that it doesn't depend on the word's place.
+    """
+    space = data == 32
+    edges = np.flatnonzero(space[1:] != space[:-1]) + 1
+    starts, ends = edges[::2], edges[1::2]
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(data * POWERS[:len(data)], out=sums[1:])
+    shift = INVERSE_POWERS[starts]
+    words = (sums[ends] - sums[starts]) * shift
+    long = ends - starts >= STEM_BYTES
+    stems = (sums[starts[long] + STEM_BYTES] - sums[starts[long]]) * shift[long]
+    return words, stems
+
+
+def _as_features(hashes: np.ndarray) -> np.ndarray:
+    return ((hashes ^ hashes >> np.uint64(29)) * np.uint64(BASE) >> np.uint64(64 - FEATURE_BITS)).astype(np.int32)
+
+
+def read_features(text: str | None) -> tuple[np.ndarray, dict[str, float]]:
+    """The hashed features of a text, with repeats, and its measures.
+
+    Features are the text's words, their first letters, and the measures in
+    steps of a tenth.
+    """
+    text = text or ""
+    data = text.lower().encode().translate(WORD_BYTES)
+    hashed, start = [], 0
+    while start < len(data) or not hashed:
+        end = start + TEXT_BLOCK
+        if end < len(data):
+            end = data.rfind(b" ", start, end) + 1 or end
+        hashed.append(_hash_words(np.frombuffer(b" " + data[start:end] + b" ", np.uint8)))
+        start = end
+    words, stems = map(np.concatenate, zip(*hashed))
+    measures = shape(text, words)
+    high = np.array([
+        xxhash.xxh32_intdigest(f"{name} {int(value * 10)}") % FEATURES for name, value in measures.items() if value >= 0.1
+    ], np.int32)
+    return np.concatenate([_as_features(words), _as_features(stems + np.uint64(1)), high]), measures
 
 
 def votes(features: np.ndarray, measures: dict[str, float], insulting: np.ndarray) -> int:
     """The labellers that fire, as bits in the order of ``VOTES``."""
-    insults = int(insulting[features].sum())
-    fired = [*(measures[name] >= least for name, least in LABELLERS.items()), insults >= 1, insults >= 3]
+    insults = len(np.unique(features[insulting[features]]))
+    fired = [*(measures[name] >= least for name, least in LABELLERS.items()), *(insults >= least for least in INSULTS.values())]
     return sum(1 << i for i, on in enumerate(fired) if on)
 
 
@@ -128,11 +174,12 @@ class QualityModel:
     labellers: pd.DataFrame
 
     def score(self, features: np.ndarray) -> float:
-        """Probability that the document is bad."""
-        return 1 / (1 + math.exp(-max(-50.0, min(50.0, self.bias + float(self.weights[features].sum())))))
+        """Probability that a document with these features is bad; repeats count once."""
+        used = np.unique(features[self.weights[features] != 0])
+        return 1 / (1 + math.exp(-max(-50.0, min(50.0, self.bias + float(self.weights[used].sum())))))
 
 
-def _train(rows: list[np.ndarray], bad: np.ndarray, rounds: int = 400, decay: float = 1e-4) -> tuple[np.ndarray, float]:
+def _train(rows: list[np.ndarray], bad: np.ndarray, rounds: int = 150, decay: float = 1e-4) -> tuple[np.ndarray, float]:
     """Logistic regression over the features that clearly differ between the classes."""
     lengths = np.array([len(r) for r in rows])
     flat, owner = np.concatenate(rows), np.repeat(np.arange(len(rows)), lengths)
@@ -156,9 +203,9 @@ def _train(rows: list[np.ndarray], bad: np.ndarray, rounds: int = 400, decay: fl
         error = 1 / (1 + np.exp(-np.clip(margin, -50, 50))) - bad
         slope = np.bincount(column, weights=error[owner], minlength=len(chosen)) / len(rows) + decay * inner
         speed += slope ** 2
-        inner -= 0.3 * slope / np.sqrt(speed + 1e-12)
+        inner -= 0.8 * slope / np.sqrt(speed + 1e-12)
         bias_speed += error.mean() ** 2
-        bias -= 0.3 * error.mean() / math.sqrt(bias_speed + 1e-12)
+        bias -= 0.8 * error.mean() / math.sqrt(bias_speed + 1e-12)
     weights[chosen] = inner
     return weights, bias
 
@@ -180,21 +227,20 @@ def fit(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_co
 
     @F.pandas_udf("features array<int>, measures array<double>")
     def read(column: pd.Series) -> pd.DataFrame:
-        reader = FeatureReader()
-        found = [reader.read(text) for text in column]
-        return pd.DataFrame({"features": [f for f, _ in found], "measures": [list(m.values()) for _, m in found]})
+        found = [read_features(text) for text in column]
+        return pd.DataFrame({"features": [np.unique(f) for f, _ in found], "measures": [list(m.values()) for _, m in found]})
 
     drawn = staged(
         texts.where(F.rand(seed=5) < sample_rows / max(total, 1)).select("id", read.asNondeterministic()("text").alias("r"))
         .select("id", "r.*"), "quality-sample")
-    sample = drawn.join(reviewed, "id", "left").select("features", "measures", F.coalesce("toxic", F.lit(-1)).alias("toxic")).toPandas()
+    sample = drawn.join(reviewed, "id", "left").select(
+        "features", "measures", *(F.coalesce(c, F.lit(-1)).alias(c) for c in ("toxic", "bad"))).toPandas()
     rows = [np.asarray(f, np.int32) for f in sample["features"]]
     insulting = insult_features(rows, sample["toxic"].to_numpy())
 
     @F.pandas_udf("int")
     def pattern(column: pd.Series) -> pd.Series:
-        reader = FeatureReader()
-        return pd.Series([votes(*reader.read(text), insulting) for text in column], dtype="int32")
+        return pd.Series([votes(*read_features(text), insulting) for text in column], dtype="int32")
 
     voted = staged(texts.select("id", pattern("text").alias("pattern")), "quality-votes")
     counted = (
@@ -205,7 +251,8 @@ def fit(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_co
     posterior, labellers = estimate_bad(*(counted[c].to_numpy() for c in ("pattern", "known", "count")))
     of_pattern = dict(zip(counted["pattern"], posterior))
     own = [votes(f, dict(zip(LABELLERS, m)), insulting) for f, m in zip(rows, sample["measures"])]
-    return QualityModel(*_train(rows, np.array([of_pattern.get(p, 0.0) for p in own])), labellers)
+    bad = np.array([of_pattern.get(p, 0.0) if known < 0 else known for p, known in zip(own, sample["bad"])], float)
+    return QualityModel(*_train(rows, bad), labellers)
 
 
 def bad_probability(texts: Column, model: QualityModel) -> Column:
@@ -213,8 +260,7 @@ def bad_probability(texts: Column, model: QualityModel) -> Column:
 
     @F.pandas_udf("double")
     def score(column: pd.Series) -> pd.Series:
-        reader = FeatureReader()
-        return pd.Series([model.score(reader.read(text)[0]) for text in column], dtype=float)
+        return pd.Series([model.score(read_features(text)[0]) for text in column], dtype=float)
 
     return score.asNondeterministic()(texts)
 
