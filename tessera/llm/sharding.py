@@ -41,7 +41,7 @@ def shuffle_into_shards(records: DataFrame, shards: int = 16, id_col: str = "doc
     )
     shuffled = (
         records.select(bucket.alias("bucket"), F.struct(*records.columns).alias("record"))
-        .repartition(buckets, "bucket")
+        .repartitionById(buckets, F.col("bucket"))
         .groupBy("bucket").agg(F.collect_list("record").alias("records"))
         .join(starts, "bucket")
         .select("start", F.posexplode(F.shuffle("records", seed)).alias("offset", "record"))
