@@ -133,14 +133,22 @@ def votes(features: np.ndarray, measures: dict[str, float], insulting: np.ndarra
     return sum(1 << i for i, on in enumerate(fired) if on)
 
 
+def _weighted_rows(rows: list[np.ndarray], weights: np.ndarray) -> np.ndarray:
+    """The summed weight of the rows that have each feature; no feature repeats in a row."""
+    total = np.zeros(FEATURES)
+    for row, weight in zip(rows, weights):
+        if weight:
+            total[row] += weight
+    return total
+
+
 def insult_features(rows: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
     """Marks features that reviewed toxic documents have and others almost never.
 
     A feature must occur in so many toxic documents that chance would give it
     to them alone less than once in a million.
     """
-    in_toxic = np.bincount(np.concatenate([np.empty(0, np.int32), *(r for r, t in zip(rows, toxic) if t == 1)]).astype(int), minlength=FEATURES)
-    in_other = np.bincount(np.concatenate([np.empty(0, np.int32), *(r for r, t in zip(rows, toxic) if t == 0)]).astype(int), minlength=FEATURES)
+    in_toxic, in_other = (_weighted_rows(rows, toxic == t) for t in (1, 0))
     share = (toxic == 1).sum() / max(1, (toxic >= 0).sum())
     least = math.log(1e6) / -math.log(share) if 0 < share < 1 else math.inf
     return (in_toxic >= least) & (in_toxic >= 20 * in_other)
@@ -181,10 +189,7 @@ class QualityModel:
 
 def _train(rows: list[np.ndarray], bad: np.ndarray, rounds: int = 150, decay: float = 1e-4) -> tuple[np.ndarray, float]:
     """Logistic regression over the features that clearly differ between the classes."""
-    lengths = np.array([len(r) for r in rows])
-    flat, owner = np.concatenate(rows), np.repeat(np.arange(len(rows)), lengths)
-    seen = np.bincount(flat, minlength=FEATURES)
-    in_bad = np.bincount(flat, weights=bad[owner], minlength=FEATURES)
+    seen, in_bad = _weighted_rows(rows, np.ones(len(rows))), _weighted_rows(rows, bad)
     share = np.clip(bad.mean(), 1e-6, 1 - 1e-6)
     apart = np.abs(in_bad - seen * share) / np.sqrt(np.maximum(seen, 1) * share * (1 - share))
     chosen = np.flatnonzero((apart > 5) & (seen >= 4))
@@ -192,10 +197,10 @@ def _train(rows: list[np.ndarray], bad: np.ndarray, rounds: int = 150, decay: fl
     bias = math.log(share / (1 - share))
     if not len(chosen):
         return weights, bias
-    place = np.full(FEATURES, -1)
+    place = np.full(FEATURES, -1, np.int32)
     place[chosen] = np.arange(len(chosen))
-    used = place[flat] >= 0
-    column, owner = place[flat[used]], owner[used]
+    columns = [c[c >= 0] for c in (place[row] for row in rows)]
+    column, owner = np.concatenate(columns), np.repeat(np.arange(len(rows), dtype=np.int32), [len(c) for c in columns])
     inner, speed = np.zeros(len(chosen)), np.zeros(len(chosen))
     bias_speed = 0.0
     for _ in range(rounds):  # AdaGrad on the whole sample
@@ -211,7 +216,7 @@ def _train(rows: list[np.ndarray], bad: np.ndarray, rounds: int = 150, decay: fl
 
 
 def fit(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-        sample_rows: int = 20_000) -> QualityModel:
+        sample_rows: int = 15_000) -> QualityModel:
     """Learn a model from the documents and any reviewed labels.
 
     ``labels`` has the id, ``quality`` (0: bad) and ``toxic`` (1: bad). The
