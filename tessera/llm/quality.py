@@ -216,7 +216,7 @@ def _train(rows: list[np.ndarray], bad: np.ndarray, rounds: int = 150, decay: fl
 
 
 def fit(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-        sample_rows: int = 15_000) -> QualityModel:
+        sample_rows: int = 10_000) -> QualityModel:
     """Learn a model from the documents and any reviewed labels.
 
     ``labels`` has the id, ``quality`` (0: bad) and ``toxic`` (1: bad). The

@@ -30,7 +30,7 @@ from tessera.session import ship_package
 
 #: White space to Python's split() but not to Unicode.
 SEPARATORS = re.compile(r"[\x1c-\x1f]")
-MAX_KNOWN_WORDS = 1_000_000
+MAX_KNOWN_WORDS = 150_000
 
 
 def _byte_symbols() -> list[str]:
@@ -172,7 +172,7 @@ def encoded(texts, spark: SparkSession, vocabulary_path: str):
     @F.pandas_udf("array<int>")
     def encode(column: pd.Series) -> pd.Series:
         vocabulary = _vocabulary(name)
-        step = 512  # texts at once, which bounds the words held
+        step = 128  # texts at once, which bounds the words held
         column = column.fillna("").tolist()
         return pd.Series([ids for i in range(0, len(column), step) for ids in vocabulary.encode(column[i:i + step])], dtype=object)
 
