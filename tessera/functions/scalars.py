@@ -65,14 +65,8 @@ def utc_wall_clock(c: ColumnLike) -> Column:
     Independent of the session time zone. A value that already has no zone
     is returned as it is.
     """
-    return F.convert_timezone(None, F.lit("UTC"), col(c))
-
-
-def normalize_timestamp(c: ColumnLike, dtype: T.DataType) -> Column:
-    """Zoned timestamps as UTC wall-clock; naive ones unchanged."""
-    if isinstance(dtype, T.TimestampType):
-        return utc_wall_clock(c)
-    return col(c)
+    passed = F.make_dt_interval(secs=(F.unix_micros(col(c)).cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)"))
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + passed
 
 
 def stored_symbol(c: ColumnLike) -> Column:

@@ -359,22 +359,27 @@ def versioned_scan(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sql_query(spark: SparkSession, root: str) -> DataFrame:
-    """A caller's SQL over the registered tables: bars and revisions per market and year."""
-    TB.register_inputs(spark, root, ["listings", "prices", "price_revisions"])
+    """A caller's SQL over the registered tables: distinct bars and revisions per market and year."""
+    TB.register_inputs(spark, root)
     return TB.sql_query(
         spark,
         """
-        SELECT l.market, year(p.trade_date) AS year, count(*) AS n_bars,
-               count(DISTINCT p.symbol) AS n_symbols, sum(p.traded_value) AS traded_value
-        FROM prices p JOIN listings l ON p.trade_date = l.trade_date AND p.symbol = l.symbol
-        GROUP BY l.market, year(p.trade_date)
+        WITH revised AS (
+          SELECT trade_date, symbol, count(*) AS n FROM price_revisions GROUP BY trade_date, symbol)
+        SELECT l.market, year(l.trade_date) AS year, count(p.symbol) AS n_bars,
+               count(DISTINCT p.symbol) AS n_symbols, sum(p.traded_value) AS traded_value,
+               coalesce(sum(r.n), 0) AS n_revisions
+        FROM listings l
+        LEFT JOIN (SELECT DISTINCT * FROM prices) p ON p.trade_date = l.trade_date AND p.symbol = l.symbol
+        LEFT JOIN revised r ON r.trade_date = l.trade_date AND r.symbol = l.symbol
+        GROUP BY l.market, year(l.trade_date)
         """,
     )
 
 
 def describe_table(spark: SparkSession, root: str) -> DataFrame:
     """Columns, types and key of the prices table."""
-    TB.register_inputs(spark, root, ["prices"])
+    TB.register_stored(spark, root, "prices")
     return TB.describe_table(spark, "prices")
 
 
@@ -477,7 +482,7 @@ def price_revisions_stream_merge(spark: SparkSession, root: str) -> DataFrame:
     prices = TB.read_input(spark, root, "prices")
     path = new_work_path(spark, "bars")
     RV.create_bar_table(spark, prices, path, versioned=True)
-    stream = SR.revision_stream(spark, root.rstrip("/"), "price_revisions.parquet")
+    stream = SR.revision_stream(spark, f"{root.rstrip('/')}/price_revisions.parquet")
     query = SR.merge_revision_stream(spark, stream, path, f"{path}-progress")
     query.awaitTermination()
     return RV.read_bars(spark, path)
@@ -510,6 +515,11 @@ def _series(spark, root):
 CH = list(METER_CHANNELS)
 
 
+def _clean(spark: SparkSession, root: str, channels: list[str] = CH) -> DataFrame:
+    """The cleaned series without row positions, for jobs that need none."""
+    return FC.clean_series(TB.read_input(spark, root, "meter_series"), channels)
+
+
 def meter_series_load(spark: SparkSession, root: str) -> DataFrame:
     """The cleaned series table, one row per meter and timestamp."""
     return _series(spark, root).select(FC.SERIES, FC.TS, *CH)
@@ -517,7 +527,7 @@ def meter_series_load(spark: SparkSession, root: str) -> DataFrame:
 
 def feature_mode_select(spark: SparkSession, root: str) -> DataFrame:
     """The target column alone (mode S)."""
-    return FC.select_features(_series(spark, root), "S")
+    return FC.select_features(_clean(spark, root, [FC.TARGET]), "S")
 
 
 def split_fixed(spark: SparkSession, root: str) -> DataFrame:
@@ -551,19 +561,19 @@ def inverse_scale(spark: SparkSession, root: str) -> DataFrame:
 
 def minmax_scale(spark: SparkSession, root: str) -> DataFrame:
     """Every channel scaled to [0, 1] per series."""
-    series = _series(spark, root)
+    series = _clean(spark, root)
     return FC.minmax_scale(series, FC.minmax_stats(series, CH), CH).select(FC.SERIES, FC.TS, *CH)
 
 
 def calendar_features_int(spark: SparkSession, root: str) -> DataFrame:
     """Integer calendar features at 15-minute frequency."""
-    series = _series(spark, root)
+    series = _clean(spark, root, [])
     return series.select(FC.SERIES, FC.TS, *[c.alias(n) for n, c in cal.int_features(F.col(FC.TS), "t").items()])
 
 
 def calendar_features_scaled(spark: SparkSession, root: str) -> DataFrame:
     """Scaled calendar features at hourly frequency."""
-    series = _series(spark, root)
+    series = _clean(spark, root, [])
     return series.select(FC.SERIES, FC.TS, *[c.alias(n) for n, c in cal.scaled_features(F.col(FC.TS), "h").items()])
 
 

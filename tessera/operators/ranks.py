@@ -5,13 +5,8 @@ sharing the mean of their positions (pandas ``rank()``): for 10, 20, 20, NULL,
 30 the ranks are 1, 2.5, 2.5, NULL, 4. The percent rank divides by the
 group's number of non-NULL values.
 
-A plain window partitioned by the group runs each group in one task, which
-stalls when one group (one trading date, say) holds a large share of the
-rows. Here each group is first cut into value ranges at approximate
-quantiles (a map-side partial aggregate), so the sorting window runs per
-(group, range). The rank is then the count of values in lower ranges, taken
-from a small per-(group, range) count table, plus the average rank inside the
-range. Ties always share a range, so the result is exact.
+Each group is sorted in one task. The groups here are trading dates, which
+hold one bar per listed symbol, so they do not grow with the history.
 """
 
 from __future__ import annotations
@@ -22,76 +17,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def largest_group(df: DataFrame, by: Sequence[str]) -> int:
-    """Rows in the biggest group (a map-side combined count; one small result)."""
-    row = df.groupBy(*by).count().agg(F.max("count")).first()
-    return int(row[0] or 0)
-
-
-def choose_ranges(df: DataFrame, by: Sequence[str], max_group_rows: int) -> int:
-    """1 when every group fits one task, else enough ranges to cut the largest."""
-    biggest = largest_group(df, by)
-    return 1 if biggest <= max_group_rows else -(-4 * biggest // max_group_rows)
-
-
-def average_rank(
-    df: DataFrame,
-    by: Sequence[str],
-    value: str,
-    rank_name: str,
-    pct_name: str | None = None,
-    ranges: int = 1,
-    accuracy: int = 10000,
-) -> DataFrame:
+def average_rank(df: DataFrame, by: Sequence[str], value: str, rank_name: str, pct_name: str | None = None) -> DataFrame:
     """Add ``rank_name`` (and ``pct_name``) ranking ``value`` within ``by``.
 
-    NULL values get a NULL rank and are not counted. ``ranges`` is the number
-    of value ranges each group is split into; 1 sorts each group in one task.
+    NULL values get a NULL rank and are not counted.
     """
-    by = list(by)
     x = F.col(value)
-    if ranges <= 1:
-        inside = Window.partitionBy(*by).orderBy(x.asc_nulls_last())
-        rank = F.when(x.isNotNull(), (F.rank().over(inside) + F.count(x).over(inside)) / F.lit(2.0))
-        df = df.withColumn(rank_name, rank)
-        if pct_name:
-            df = df.withColumn(pct_name, F.col(rank_name) / F.count(x).over(Window.partitionBy(*by)))
-        return df
-    tmp = f"__r_{value}"
-    probs = [k / ranges for k in range(1, ranges)]
-    bounds = df.groupBy(*by).agg(F.percentile_approx(x, probs, accuracy).alias(f"{tmp}_bounds"))
-    df = df.join(bounds, by, "left")
-    bucket = F.when(x.isNotNull(), F.size(F.filter(F.col(f"{tmp}_bounds"), lambda b: b < x)))
-    df = df.withColumn(f"{tmp}_b", bucket.cast("int")).drop(f"{tmp}_bounds")
-    counts = (
-        df.where(x.isNotNull())
-        .groupBy(*by, f"{tmp}_b")
-        .agg(F.count(F.lit(1)).alias(f"{tmp}_cnt"))
-    )
-    by_group = Window.partitionBy(*by)
-    lower = Window.partitionBy(*by).orderBy(f"{tmp}_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        *by,
-        f"{tmp}_b",
-        F.coalesce(F.sum(f"{tmp}_cnt").over(lower), F.lit(0)).alias(f"{tmp}_off"),
-        F.sum(f"{tmp}_cnt").over(by_group).alias(f"{tmp}_n"),
-    )
-    df = df.join(offsets, [*by, f"{tmp}_b"], "left")
-    inside = Window.partitionBy(*by, f"{tmp}_b").orderBy(x.asc_nulls_last())
-    within = (F.rank().over(inside) + F.count(x).over(inside)) / F.lit(2.0)
-    df = df.withColumn(rank_name, F.when(x.isNotNull(), F.col(f"{tmp}_off") + within))
+    inside = Window.partitionBy(*by).orderBy(x.asc_nulls_last())
+    df = df.withColumn(rank_name, F.when(x.isNotNull(), (F.rank().over(inside) + F.count(x).over(inside)) / F.lit(2.0)))
     if pct_name:
-        df = df.withColumn(pct_name, F.when(x.isNotNull(), F.col(rank_name) / F.col(f"{tmp}_n")))
-    return df.drop(f"{tmp}_b", f"{tmp}_off", f"{tmp}_n")
-
+        df = df.withColumn(pct_name, F.col(rank_name) / F.count(x).over(Window.partitionBy(*by)))
+    return df
 
-def cross_section_ranks(bars: DataFrame, ranges: int | None = None, max_group_rows: int = 2_000_000) -> DataFrame:
-    """Market-cap and traded-value ranks of each bar among the bars of its date.
 
-    With ``ranges`` unset, the largest date is measured first: dates that fit
-    one task are ranked with a plain window, larger ones are cut into ranges.
-    """
-    if ranges is None:
-        ranges = choose_ranges(bars, ["trade_date"], max_group_rows)
-    out = average_rank(bars, ["trade_date"], "market_cap", "cap_rank", "cap_rank_pct", ranges)
-    return average_rank(out, ["trade_date"], "traded_value", "value_rank", "value_rank_pct", ranges)
+def cross_section_ranks(bars: DataFrame) -> DataFrame:
+    """Market-cap and traded-value ranks of each bar among the bars of its date."""
+    out = average_rank(bars, ["trade_date"], "market_cap", "cap_rank", "cap_rank_pct")
+    return average_rank(out, ["trade_date"], "traded_value", "value_rank", "value_rank_pct")

@@ -22,7 +22,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 EXACT = T.DecimalType(38, 6)
-FINE = T.DecimalType(30, 10)
+#: Values behind a variance keep eight decimals; their products then fit a
+#: decimal exactly, which Spark would otherwise cut to six.
+FINE = T.DecimalType(18, 8)
+FINE_SQUARES = T.DecimalType(36, 16)
 
 
 def key_window(key: str | list[str], order: str | list[str]) -> WindowSpec:
@@ -63,8 +66,7 @@ def totals(name: str, value: Column, dtype: T.DataType, w: WindowSpec, squares:
     if squares:
         d = value.cast(FINE)
         out[f"_s_{name}"] = F.coalesce(F.sum(d).over(r), F.lit(0).cast(FINE))
-        sq = T.DecimalType(38, 12)
-        out[f"_q_{name}"] = F.coalesce(F.sum((d * d).cast(sq)).over(r), F.lit(0).cast(sq))
+        out[f"_q_{name}"] = F.coalesce(F.sum(d * d).over(r).cast(FINE_SQUARES), F.lit(0).cast(FINE_SQUARES))
     return out
 
 
@@ -98,7 +100,8 @@ def window_square_sum(name: str, n: int, w: WindowSpec) -> Column:
 
 def variance_from(count: Column, s: Column, q: Column, n: int, ddof: int) -> Column:
     """Variance of ``n`` values from exact sums ``s`` and ``q`` (sum of squares)."""
-    num = F.lit(n).cast(T.DecimalType(10, 0)) * q - s * s
+    s, q = s.cast(FINE), q.cast(T.DecimalType(31, 16))
+    num = F.lit(n).cast(T.DecimalType(4, 0)) * q - s * s
     var = num.cast("double") / F.lit(float(n) * float(n - ddof))
     return F.greatest(var, F.lit(0.0))
 

@@ -243,8 +243,7 @@ def compute_features(
     return df.drop(*[c for c in df.columns if c.startswith("_")])
 
 
-def ranked_bars(market_index: DataFrame, listings: DataFrame, prices: DataFrame, start=None, end=None,
-                ranges: int | None = None) -> DataFrame:
+def ranked_bars(market_index: DataFrame, listings: DataFrame, prices: DataFrame, start=None, end=None) -> DataFrame:
     """Distinct bars dated within the range whose symbol is eligible on some
     date, with their cap and traded-value ranks among the bars of their date."""
     universe = eligible_universe(listings, market_index, start, end)
@@ -252,7 +251,7 @@ def ranked_bars(market_index: DataFrame, listings: DataFrame, prices: DataFrame,
     dates = headline_rows(market_index)
     lo = dates.select(F.min("trade_date")).scalar() if start is None else F.lit(start)
     hi = dates.select(F.max("trade_date")).scalar() if end is None else F.lit(end)
-    return cross_section_ranks(bars.where((F.col("trade_date") >= lo) & (F.col("trade_date") <= hi)), ranges)
+    return cross_section_ranks(bars.where((F.col("trade_date") >= lo) & (F.col("trade_date") <= hi)))
 
 
 RANK_COLUMNS = ["cap_rank", "cap_rank_pct", "value_rank", "value_rank_pct"]

@@ -51,6 +51,8 @@ def clean_series(raw: DataFrame, channels: Sequence[str] = CHANNELS) -> DataFram
     """One row per (series_id, ts): NaN and infinities become NULL, then each
     channel is the mean of its non-NULL values among the key's rows."""
     cleaned = raw.select(SERIES, TS, *[finite(c).alias(c) for c in channels])
+    if not channels:
+        return cleaned.distinct()
     return cleaned.groupBy(SERIES, TS).agg(*[F.avg(c).alias(c) for c in channels])
 
 

@@ -56,7 +56,7 @@ def revision_rows(revisions: DataFrame, versioned: bool) -> DataFrame:
 def upsert_revisions(spark: SparkSession, path: str, revisions: DataFrame) -> None:
     """Replace each revised bar with its newest revision (batch reduced first)."""
     batch = revision_rows(latest_revisions(revisions), versioned=False)
-    sinks.upsert_by_key(spark, path, batch, key=PRICE_KEY, version=[])
+    sinks.upsert_by_key(spark, path, batch, key=PRICE_KEY, version=[], key_decides_partition=True)
 
 
 def read_bars(spark: SparkSession, path: str) -> DataFrame:

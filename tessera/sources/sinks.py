@@ -1,9 +1,8 @@
 """Writing tables: create, append, keyed upsert and versioned insert.
 
-A table is a folder of Parquet files. Partitioned writes are clustered by the
-partition column first, so each partition gets one file per write task that
-holds it rather than one per input task; the partitions used here (a month
-of daily rows) are bounded by the number of symbols times the month's days.
+A table is a folder of Parquet files. Partitioned writes are rebalanced by the
+partition column first: small partitions get one file each, and adaptive
+execution spreads a large one over several tasks and files.
 The schema, with key and version columns flagged in the field metadata, is
 kept in the hidden ``_schema``
 subfolder (Spark skips names starting with ``_`` when reading data), so an
@@ -20,7 +19,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from tessera.functions.scalars import conform_to_schema, stored_symbol
 from tessera.sources.schemas import key_columns, version_columns, with_roles
@@ -39,6 +37,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    p, fs = _fs_path(spark, path)
+    return fs.getFileStatus(p).isFile()
+
+
 def remove_own_path(spark: SparkSession, path: str) -> None:
     """Delete a folder this process created itself (staging areas only)."""
     p, fs = _fs_path(spark, path)
@@ -87,16 +90,12 @@ def _partition_column(schema: T.StructType) -> str | None:
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """Read every row of a table created by :func:`create_table`."""
-    schema = table_schema(spark, path)
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    return spark.read.schema(table_schema(spark, path)).parquet(path)
 
 
 def append_rows(df: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Append rows as they are: nothing is merged or removed."""
-    writer = (df.repartition(F.col(partition_by)) if partition_by else df).write.mode("append")
+    writer = (df.hint("rebalance", partition_by) if partition_by else df).write.mode("append")
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)
@@ -109,13 +108,42 @@ def append_to_table(spark: SparkSession, df: DataFrame, path: str) -> None:
     append_rows(df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]), path, part)
 
 
+def _merge_folder(path: str) -> str:
+    return f"{path.rstrip('/')}-merges"
+
+
+def _replace(spark: SparkSession, path: str, merge: str) -> None:
+    """Put a staged merge in place of what it replaces, and mark it as applied.
+
+    Doing it again gives the same table.
+    """
+    schema = spark.read.parquet(f"{merge}/schema").schema
+    part = _partition_column(schema)
+    writer = spark.read.schema(schema).parquet(f"{merge}/rows").write.mode("overwrite")
+    if part:
+        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(part)
+    writer.parquet(path)
+    if not table_exists(spark, path):  # an unpartitioned table is overwritten as a whole
+        spark.createDataFrame([], schema).coalesce(1).write.parquet(f"{path.rstrip('/')}/{SCHEMA_DIR}")
+    spark.createDataFrame([], schema).coalesce(1).write.mode("overwrite").parquet(f"{merge}/applied")
+
+
+def finish_merges(spark: SparkSession, path: str) -> None:
+    """Apply merges that were staged in full when their process stopped."""
+    folder, fs = _fs_path(spark, _merge_folder(path))
+    for status in fs.listStatus(folder) if fs.exists(folder) else []:
+        merge = status.getPath().toString()
+        if path_exists(spark, f"{merge}/ready/_SUCCESS") and not path_exists(spark, f"{merge}/applied/_SUCCESS"):
+            _replace(spark, path, merge)
+
+
 def upsert_by_key(
     spark: SparkSession,
     path: str,
     batch: DataFrame,
     key: Sequence[str] | None = None,
     version: Sequence[str] | None = None,
-    staging_root: str | None = None,
+    key_decides_partition: bool = False,
 ) -> None:
     """Merge ``batch`` into the table at ``path`` by key.
 
@@ -124,22 +152,31 @@ def upsert_by_key(
     a batch twice, or an older batch later, changes nothing. Without them the
     batch must hold one row per key and replaces the table's rows.
 
-    Only the partitions the batch touches are rewritten. The merged rows are
-    first written to a staging folder; the table's touched partitions are then
-    replaced from the staged copy, so no file is overwritten while it is read.
+    Only the partitions of the batch's rows are rewritten. A row that would move
+    its key to another partition is an error; to find one, the keys of the
+    whole table are read, unless ``key_decides_partition`` says that a key's
+    partition follows from the key. The merged rows are staged in full before any is replaced; after
+    a stop in between, the next merge or :func:`finish_merges` completes it.
     """
+    finish_merges(spark, path)
     schema = table_schema(spark, path)
     key = list(key or key_columns(schema))
     version = list(version or version_columns(schema))
     part = _partition_column(schema)
     cols = [f.name for f in schema.fields]
-    batch = batch.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    merge = f"{_merge_folder(path)}/{uuid.uuid4().hex[:12]}"
+    batch.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]).write.parquet(f"{merge}/batch")
+    batch = spark.read.schema(schema).parquet(f"{merge}/batch")
+    keys = batch.select(*key).distinct()
     target = read_table(spark, path)
     if part:
-        touched = batch.select(part).distinct()
-        target = target.join(touched, part, "left_semi")
+        if not key_decides_partition and part not in key:
+            places = target.select(*key, F.col(part).alias("_place")).join(batch.select(*key, part), key)
+            if not places.where(~F.col("_place").eqNullSafe(F.col(part))).isEmpty():
+                raise ValueError(f"the batch moves a key to another {part}; a key must keep its partition")
+        target = target.join(batch.select(part).distinct(), part, "left_semi")
     if version:
-        candidates = target.join(batch.select(*key).distinct(), key, "left_semi").unionByName(batch)
+        candidates = target.join(keys, key, "left_semi").unionByName(batch)
         order = F.struct(*[F.struct(F.col(v).isNotNull(), F.col(v)) for v in version])
         winners = (
             candidates.groupBy(*key)
@@ -148,23 +185,15 @@ def upsert_by_key(
             .select(*cols)
         )
     else:
-        dupes = batch.groupBy(*key).count().where("count > 1").limit(1).count()
-        if dupes:
+        if not batch.groupBy(*key).count().where("count > 1").isEmpty():
             raise ValueError("the batch holds more than one row for a key; give version columns or reduce it")
         winners = batch
-    rest = target.join(batch.select(*key).distinct(), key, "left_anti")
-    merged = rest.unionByName(winners)
-    stage = f"{(staging_root or path).rstrip('/')}-staging-{uuid.uuid4().hex[:12]}"
-    writer = (merged.repartition(F.col(part)) if part else merged).write.mode("overwrite")
-    if part:
-        writer = writer.partitionBy(part)
-    writer.parquet(stage)
-    staged = spark.read.schema(schema).parquet(stage)
-    out = staged.write.mode("overwrite")
-    if part:
-        out = out.option("partitionOverwriteMode", "dynamic").partitionBy(part)
-    out.parquet(path)
-    remove_own_path(spark, stage)
+    merged = target.join(keys, key, "left_anti").unionByName(winners)
+    (merged.hint("rebalance", part) if part else merged).write.parquet(f"{merge}/rows")
+    for name in ("schema", "ready"):
+        spark.createDataFrame([], schema).coalesce(1).write.parquet(f"{merge}/{name}")
+    _replace(spark, path, merge)
+    remove_own_path(spark, merge)
 
 
 def versioned_insert(
@@ -199,7 +228,7 @@ def versioned_insert(
     observation = Observation("versioned_insert")
     observed = conformed.observe(observation, F.count(F.lit(1)).alias("rows"))
     part = _partition_column(stored)
-    writer = (observed.repartition(F.col(part)) if part else observed).write.mode("append")
+    writer = (observed.hint("rebalance", part) if part else observed).write.mode("append")
     if part:
         writer = writer.partitionBy(part)
     writer.parquet(path)

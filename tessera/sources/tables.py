@@ -35,6 +35,18 @@ def register_inputs(spark: SparkSession, root: str, names: Iterable[str] | None
     return frames
 
 
+def register_stored(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Register an input table with the columns and types that its files have.
+
+    Only the declared key is added, as field metadata.
+    """
+    stored = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    declared = set(key_columns(INPUT_SCHEMAS[name]))
+    df = stored.select(*[F.col(c).alias(c, metadata={"key": True}) if c in declared else F.col(c) for c in stored.columns])
+    df.createOrReplaceTempView(name)
+    return df
+
+
 def _as_column(expr: ColumnLike) -> Column:
     return F.expr(expr) if isinstance(expr, str) else expr
 
@@ -108,9 +120,13 @@ def versioned_scan(
     version: Sequence[str] | None = None,
     where=None,
     where_operator: str = "AND",
+    columns: Sequence[str] | None = None,
 ) -> DataFrame:
     """Newest version of each key of an append-only versioned table.
 
+    With ``columns`` only these are returned, and only these, the key and the
+    version are read; ``where`` may use no others.
+
     The newest row per key is the one with the greatest ``version`` tuple
     (later columns break ties). It is picked with ``max_by`` over a struct,
     an aggregate that Spark combines map-side, so a key with very many
@@ -121,15 +137,16 @@ def versioned_scan(
     version = list(version or version_columns(df.schema))
     if not key or not version:
         raise ValueError("a versioned scan needs key and version columns")
-    cols = df.columns
-    rest = [c for c in cols if c not in key]
+    cols = list(columns or df.columns)
+    if columns:
+        df = df.select(*dict.fromkeys([*key, *version, *columns]))
+    rest = [c for c in df.columns if c not in key]
     latest = (
         df.groupBy(*key)
         .agg(F.max_by(F.struct(*rest), F.struct(*version)).alias("_row"))
         .select(*key, *[F.col(f"_row.{c}").alias(c) for c in rest])
-        .select(*cols)
     )
-    return predicate_filter(latest, where, where_operator)
+    return predicate_filter(latest, where, where_operator).select(*cols)
 
 
 def sql_query(spark: SparkSession, sql: str, args: dict | None = None) -> DataFrame:

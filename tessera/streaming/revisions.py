@@ -18,20 +18,26 @@ from tessera.sources import sinks
 from tessera.sources.schemas import PRICE_REVISIONS
 
 
-def revision_stream(spark: SparkSession, folder: str, file_glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of revision rows from the Parquet files in ``folder``."""
+def revision_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of revision rows from ``path``, a Parquet file or a folder of them.
+
+    A path that does not exist is an error.
+    """
+    if not sinks.path_exists(spark, path):
+        raise FileNotFoundError(f"no revisions at {path}")
     reader = spark.readStream.schema(PRICE_REVISIONS)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    if sinks.is_file(spark, path):  # a stream reads folders only
+        folder, _, name = path.rpartition("/")
+        return reader.option("pathGlobFilter", name).parquet(folder)
+    return reader.parquet(path)
 
 
 def apply_revision_batch(spark: SparkSession, target: str, batch: DataFrame) -> None:
     """Merge one micro-batch of revisions into the versioned bar table."""
     sinks.upsert_by_key(spark, target, revision_rows(batch, versioned=True), key=PRICE_KEY,
-                        version=["_version_ts", "_version_id"])
+                        version=["_version_ts", "_version_id"], key_decides_partition=True)
 
 
 def merge_revision_stream(

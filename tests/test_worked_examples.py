@@ -5,6 +5,7 @@ import datetime as dt
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.config import FeatureConfig
 from tessera.operators.ema import ema, rsi
@@ -47,21 +48,34 @@ def _approx(got, want):
 
 def test_average_rank_ties_and_nulls(spark):
     df = spark.createDataFrame([(1, 10), (1, 20), (1, 20), (1, None), (1, 30)], "d int, v bigint")
-    for ranges in (1, 3):
-        out = average_rank(df, ["d"], "v", "r", "p", ranges=ranges).orderBy(F.col("v").asc_nulls_last()).collect()
-        assert [r["r"] for r in out] == [1.0, 2.5, 2.5, 4.0, None]
-        assert [r["p"] for r in out] == [0.25, 0.625, 0.625, 1.0, None]
-
-
-def test_range_split_rank_equals_plain_rank(spark):
-    import random
-
-    rng = random.Random(3)
-    rows = [(d, rng.choice([None, rng.randint(0, 40)])) for d in range(3) for _ in range(300)]
-    df = spark.createDataFrame(rows, "d int, v bigint").withColumn("id", F.monotonically_increasing_id())
-    plain = {r["id"]: (r["r"], r["p"]) for r in average_rank(df, ["d"], "v", "r", "p", ranges=1).collect()}
-    split = {r["id"]: (r["r"], r["p"]) for r in average_rank(df, ["d"], "v", "r", "p", ranges=7).collect()}
-    assert plain == split
+    out = average_rank(df, ["d"], "v", "r", "p").orderBy(F.col("v").asc_nulls_last()).collect()
+    assert [r["r"] for r in out] == [1.0, 2.5, 2.5, 4.0, None]
+    assert [r["p"] for r in out] == [0.25, 0.625, 0.625, 1.0, None]
+
+
+def test_volatility_of_fine_returns(spark):
+    from tessera.operators import rolling as R
+
+    df = spark.createDataFrame([("a", i, r) for i, r in enumerate([0.0, 0.0001, 0.0002, 0.0002, 0.0002])], "k string, t int, r double")
+    w = R.key_window("k", "t")
+    df = df.withColumns(R.totals("r", F.col("r"), T.DoubleType(), w, squares=True))
+    var = R.variance_from(R.window_count("r", 3, w), R.window_sum("r", 3, w), R.window_square_sum("r", 3, w), 3, 1)
+    got = [r[0] for r in df.select("t", F.sqrt(var).alias("sd")).orderBy("t").select("sd").collect()]
+    assert got[2] == pytest.approx(0.0001, rel=1e-9)
+    assert got[4] == 0.0
+
+
+def test_utc_wall_clock_through_a_repeated_local_hour(spark):
+    from tessera.functions.scalars import utc_wall_clock
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.sql("SELECT timestamp'2024-11-03 06:30:00 UTC' AS t UNION ALL SELECT timestamp'1969-12-31 23:59:59.5 UTC'")
+        got = sorted(str(r[0]) for r in df.select(utc_wall_clock("t").cast("string")).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == ["1969-12-31 23:59:59.5", "2024-11-03 06:30:00"]
 
 
 def test_ema_worked_examples():
