@@ -1,9 +1,9 @@
 """Subword encoding and decoding of texts with a given byte-pair vocabulary.
 
-The words that are new to a task are encoded together: an index maps each pair
+The distinct words of many texts are encoded together: an index maps each pair
 of neighbouring symbols to all its positions, the pairs that have a rank are
 merged in ascending order of rank, and each merge updates the entries of its
-neighbours. Words are then looked up. Results equal those of the tokenizer
+neighbours. The words of each text are then looked up. Results equal those of the tokenizer
 that the vocabulary file describes, with special tokens read in the text and
 none added.
 """
@@ -16,7 +16,6 @@ import re
 import unicodedata
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -30,7 +29,20 @@ from tessera.session import ship_package
 
 #: White space to Python's split() but not to Unicode.
 SEPARATORS = re.compile(r"[\x1c-\x1f]")
-MAX_KNOWN_WORDS = 150_000
+#: Characters of the texts whose distinct words are encoded together.
+BLOCK_CHARACTERS = 8 << 20
+#: Symbols entered into the index at once.
+ENTRY_BLOCK = 1 << 18
+
+
+def blocks(texts: list[str]) -> Iterator[list[str]]:
+    """Runs of texts of about ``BLOCK_CHARACTERS``, or of one longer text."""
+    start = size = 0
+    for i, text in enumerate(texts):
+        size += len(text)
+        if size >= BLOCK_CHARACTERS or i + 1 == len(texts):
+            yield texts[start:i + 1]
+            start, size = i + 1, 0
 
 
 def _byte_symbols() -> list[str]:
@@ -47,106 +59,115 @@ class SubwordVocabulary:
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         model, ids = spec["model"], spec["model"]["vocab"]
-        self.merges = {(ids[a], ids[b]): (rank, ids[a + b]) for rank, (a, b) in enumerate(model["merges"])}
-        self.pair_of_rank = [(ids[a], ids[b]) for a, b in model["merges"]]
+        pairs = np.array([(ids[a], ids[b], ids[a + b]) for a, b in model["merges"]], np.int64)
+        self.left, self.right, self.merged = pairs.T
+        keys = self.left << 32 | self.right
+        self.rank_of_key = np.argsort(keys)
+        self.keys = keys[self.rank_of_key]
         symbols = _byte_symbols()
-        self.inner = [ids[s] for s in symbols]
-        self.last = [ids[s + model["end_of_word_suffix"]] for s in symbols]
+        self.inner = np.array([ids[s] for s in symbols])
+        self.last = np.array([ids[s + model["end_of_word_suffix"]] for s in symbols])
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.special_pattern = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
         self.token = {i: t for t, i in [*ids.items(), *self.special.items()]}
         pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
-        self.piece = regex.compile(pattern.replace(r"[^\s", r"[^\p{White_Space}"))
-        self.known: dict[str, tuple[int, ...]] = {}
+        # The letters that Unicode 17 added count as letters here, but not yet in the tokenizers library.
+        self.piece = regex.compile(pattern.replace(r"\s", r"\p{White_Space}"))
 
     def pieces(self, word: str) -> list[str]:
         """Normalise a word and split it at changes between letters, digits and other characters."""
+        if word.isascii():
+            return [word.lower()] if word.isalpha() else self.piece.findall(word.lower())
         # Letters are lowered one by one, so a final capital sigma has no special form.
         return self.piece.findall(unicodedata.normalize("NFC", word).replace("Σ", "σ").lower())
 
-    def merge(self, pieces: list[str]) -> list[tuple[int, ...]]:
-        """The ids of each piece, all pieces merged at once over one index of pair positions."""
-        symbol: list[int] = []
-        after: list[int] = []
-        before: list[int] = []
-        starts: list[int] = []
-        for piece in pieces:
-            data, first = piece.encode(), len(symbol)
-            starts.append(first)
-            symbol.extend(map(self.inner.__getitem__, data))
-            symbol[-1] = self.last[data[-1]]
-            before.extend((-1, *range(first, first + len(data) - 1)))
-            after.extend((*range(first + 1, first + len(data)), -1))
-
-        merges = self.merges
-        positions: dict[int, list[int]] = {}
-
-        def enter(left: int) -> None:
-            found = merges.get((symbol[left], symbol[after[left]]))
-            if found:
-                if found[0] in positions:
-                    positions[found[0]].append(left)
+    def merge(self, words: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, one after another, and where each word's begin.
+
+        All words are merged at once over one index from each pair's rank to
+        the places of its left symbols.
+        """
+        pieces = [piece.encode() for word in words for piece in word]
+        ends = np.cumsum([len(piece) for piece in pieces], dtype=np.int64)
+        data = np.frombuffer(b"".join(pieces), np.uint8)
+        symbol = self.inner[data]
+        symbol[ends - 1] = self.last[data[ends - 1]]
+        after = np.arange(1, len(data) + 1)
+        before = after - 2
+        after[ends - 1] = -1
+        before[np.concatenate([[0], ends[:-1]])[:len(ends)]] = -1
+        places: dict[int, list[np.ndarray]] = {}
+        active: list[int] = []
+
+        def enter(left: np.ndarray) -> None:
+            left = left[after[left] >= 0]
+            key = symbol[left] << 32 | symbol[after[left]]
+            found = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
+            known = self.keys[found] == key
+            left, rank = left[known], self.rank_of_key[found[known]]
+            order = np.argsort(rank, kind="stable")
+            left, rank = left[order], rank[order]
+            cuts = np.flatnonzero(rank[1:] != rank[:-1]) + 1
+            starts = [0, *cuts.tolist()] if len(rank) else []
+            for start, end, r in zip(starts, [*starts[1:], len(rank)], rank[starts].tolist() if starts else []):
+                if r in places:
+                    places[r].append(left[start:end])
                 else:
-                    positions[found[0]] = [left]
-                    heapq.heappush(active, found[0])
+                    places[r] = [left[start:end]]
+                    heapq.heappush(active, r)
 
-        active: list[int] = []
-        for i, following in enumerate(after):
-            if following >= 0:
-                enter(i)
+        for start in range(0, len(data), ENTRY_BLOCK):
+            enter(np.arange(start, min(start + ENTRY_BLOCK, len(data))))
         while active:
             rank = heapq.heappop(active)
-            a, b = self.pair_of_rank[rank]
-            merged = merges[a, b][1]
-            for i in sorted(positions.pop(rank)):
-                j = after[i]
-                if symbol[i] != a or j < 0 or symbol[j] != b:
-                    continue  # a merge has changed this place since
-                symbol[i], symbol[j] = merged, -1
-                after[i] = after[j]
-                if after[i] >= 0:
-                    before[after[i]] = i
-                    enter(i)
-                if before[i] >= 0:
-                    enter(before[i])
-
-        def ids(i: int) -> Iterator[int]:
-            while i >= 0:
-                yield symbol[i]
-                i = after[i]
-
-        return [tuple(ids(i)) for i in starts]
-
-    def learn(self, words: Iterable[str]) -> None:
-        if len(self.known) > MAX_KNOWN_WORDS:
-            self.known.clear()
-        new = {word: self.pieces(word) for word in words if word not in self.known}
-        distinct = list({piece for pieces in new.values() for piece in pieces})
-        ids = dict(zip(distinct, self.merge(distinct)))
-        for word, pieces in new.items():
-            self.known[word] = tuple(chain.from_iterable(ids[p] for p in pieces))
+            a, b = self.left[rank], self.right[rank]
+            at = np.unique(np.concatenate(places.pop(rank)))
+            at = at[(symbol[at] == a) & (after[at] >= 0)]
+            at = at[symbol[after[at]] == b]  # elsewhere a merge has changed the pair since
+            if a == b and len(at) > 1:  # of overlapping pairs the left one counts
+                taken, free = [], -1
+                for i, j in zip(at.tolist(), after[at].tolist()):
+                    if i != free:
+                        taken.append(i)
+                        free = j
+                at = np.array(taken)
+            gone = after[at]
+            symbol[at], symbol[gone] = self.merged[rank], -1
+            after[at] = following = after[gone]
+            before[following[following >= 0]] = at[following >= 0]
+            previous = before[at]
+            enter(np.concatenate([at, previous[previous >= 0]]))
+
+        kept = symbol >= 0
+        ids_before = np.concatenate([[0], np.cumsum(kept)])
+        word_ends = np.cumsum([sum(len(p.encode()) for p in word) for word in words], dtype=np.int64)
+        return symbol[kept], np.concatenate([[0], ids_before[word_ends]])
 
     def words(self, text: str) -> list[str]:
         """The text at white space; a special token is a word of its own."""
-        if SEPARATORS.search(text):
-            words = regex.split(r"\p{White_Space}+", text)
-        else:
-            words = text.split()
-        return words
+        parts = self.special_pattern.split(text) if "<|" in text else [text]
+        split = regex.compile(r"\p{White_Space}+").split if SEPARATORS.search(text) else str.split
+        return [w for i, part in enumerate(parts) for w in ([part] if i % 2 else split(part))]
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        parts = [self.special_pattern.split(text) if "<|" in text else [text] for text in texts]
-        self.learn(set().union(*(self.words(part) for text in parts for part in text[::2])))
-        known = self.known
-
-        def ids(text: list[str]) -> Iterator[int]:
-            for i, part in enumerate(text):
-                if i % 2:
-                    yield self.special[part]
-                else:
-                    yield from chain.from_iterable(map(known.__getitem__, self.words(part)))
-
-        return [np.fromiter(ids(text), np.int32) for text in parts]
+        """The ids of each text. All distinct words of the texts are encoded together."""
+        distinct = list(set().union(*map(self.words, texts)))
+        place = dict(zip(distinct, range(len(distinct))))
+        ids, starts = self.merge([[] if word in self.special else self.pieces(word) for word in distinct])
+        sizes, starts = np.diff(starts), starts[:-1]
+        for token, number in self.special.items():
+            if token in place:
+                sizes[place[token]], starts[place[token]] = 1, len(ids)
+                ids = np.append(ids, number)
+        ids = ids.astype(np.int32)
+
+        def of(text: str) -> np.ndarray:
+            order = np.fromiter(map(place.__getitem__, self.words(text)), np.int64)
+            size = sizes[order]
+            shift = starts[order] - np.cumsum(size) + size
+            return ids[np.repeat(shift, size) + np.arange(size.sum())]
+
+        return list(map(of, texts))
 
     def decode(self, ids: Iterable[int]) -> str:
         """The tokens with a space between each two, special ones included."""
@@ -172,9 +193,7 @@ def encoded(texts, spark: SparkSession, vocabulary_path: str):
     @F.pandas_udf("array<int>")
     def encode(column: pd.Series) -> pd.Series:
         vocabulary = _vocabulary(name)
-        step = 128  # texts at once, which bounds the words held
-        column = column.fillna("").tolist()
-        return pd.Series([ids for i in range(0, len(column), step) for ids in vocabulary.encode(column[i:i + step])], dtype=object)
+        return pd.Series([ids for part in blocks(column.fillna("").tolist()) for ids in vocabulary.encode(part)], dtype=object)
 
     return encode.asNondeterministic()(texts)
 
