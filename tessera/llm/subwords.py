@@ -12,37 +12,40 @@ from __future__ import annotations
 
 import heapq
 import json
+import os
 import re
 import unicodedata
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.llm.staging import read_table
 from tessera.session import ship_package
 
 #: White space to Python's split() but not to Unicode.
 SEPARATORS = re.compile(r"[\x1c-\x1f]")
-#: Characters of the texts whose distinct words are encoded together.
-BLOCK_CHARACTERS = 8 << 20
+#: Bytes of the texts whose distinct words are encoded together.
+BLOCK_BYTES = 4 << 20
 #: Symbols entered into the index at once.
 ENTRY_BLOCK = 1 << 18
 
 
-def blocks(texts: list[str]) -> Iterator[list[str]]:
-    """Runs of texts of about ``BLOCK_CHARACTERS``, or of one longer text."""
-    start = size = 0
-    for i, text in enumerate(texts):
-        size += len(text)
-        if size >= BLOCK_CHARACTERS or i + 1 == len(texts):
-            yield texts[start:i + 1]
-            start, size = i + 1, 0
+def blocks(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
+    """Start and length of runs of rows with about ``limit`` in total, or of one larger row."""
+    start = total = 0
+    for i, size in enumerate(sizes.tolist()):
+        total += size
+        if total >= limit or i + 1 == len(sizes):
+            yield start, i + 1 - start
+            start, total = i + 1, 0
 
 
 def _byte_symbols() -> list[str]:
@@ -186,50 +189,78 @@ def _ship(spark: SparkSession, path: str) -> str:
     return path.rstrip("/").rpartition("/")[2]
 
 
-def encoded(texts, spark: SparkSession, vocabulary_path: str):
-    """The token ids of a text column, as an array of integers; null texts count as empty."""
-    name = _ship(spark, vocabulary_path)
+def _with_column(batch: pa.RecordBatch, name: str, column: pa.Array) -> pa.RecordBatch:
+    kept = [i for i, n in enumerate(batch.schema.names) if n != name]
+    return pa.RecordBatch.from_arrays(
+        [*(batch.column(i) for i in kept), column], [*(batch.schema.names[i] for i in kept), name])
 
-    @F.pandas_udf("array<int>")
-    def encode(column: pd.Series) -> pd.Series:
-        vocabulary = _vocabulary(name)
-        return pd.Series([ids for part in blocks(column.fillna("").tolist()) for ids in vocabulary.encode(part)], dtype=object)
 
-    return encode.asNondeterministic()(texts)
+def _encode_batches(vocabulary_name: str, text_col: str, ids_col: str):
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary = _vocabulary(vocabulary_name)
+        for batch in batches:
+            sizes = pc.fill_null(pc.binary_length(batch[text_col]), 0).to_numpy(zero_copy_only=False)
+            for start, length in blocks(sizes, BLOCK_BYTES):
+                part = batch.slice(start, length)
+                ids = vocabulary.encode([text or "" for text in part[text_col].to_pylist()])
+                ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+                yield _with_column(part, ids_col, pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids))))
 
+    return encode
 
-def decoded(ids, spark: SparkSession, vocabulary_path: str):
-    """The text of a column of token ids."""
-    name = _ship(spark, vocabulary_path)
 
-    @F.pandas_udf("string")
-    def decode(column: pd.Series) -> pd.Series:
-        vocabulary = _vocabulary(name)
-        return pd.Series([vocabulary.decode(row.tolist()) for row in column], dtype=object)
+def _decode_batches(vocabulary_name: str, ids_col: str, text_col: str):
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary = _vocabulary(vocabulary_name)
+        for batch in batches:
+            sizes = pc.fill_null(pc.list_value_length(batch[ids_col]), 0).to_numpy(zero_copy_only=False)
+            for start, length in blocks(sizes, BLOCK_BYTES // 16):
+                part = batch.slice(start, length)
+                texts = [None if not ids.is_valid else vocabulary.decode(ids.values.to_numpy().tolist()) for ids in part[ids_col]]
+                yield _with_column(part, text_col, pa.array(texts, pa.string()))
 
-    return decode.asNondeterministic()(ids)
+    return decode
 
 
-def vocabulary_file() -> str:
-    """The word-end vocabulary in the folder that TOKENIZER_DIR names."""
-    import os
-
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def _fields(df: DataFrame, name: str, kind: T.DataType) -> T.StructType:
+    return T.StructType([*(f for f in df.schema.fields if f.name != name), T.StructField(name, kind)])
 
 
 def encode_documents(documents: DataFrame, vocabulary_path: str, text_col: str = "text", ids_col: str = "token_ids") -> DataFrame:
-    """The documents with the token ids of their text in ``ids_col``, which replaces a column of that name."""
-    return documents.withColumn(ids_col, encoded(F.col(text_col), documents.sparkSession, vocabulary_path))
+    """The documents with the token ids of their text in ``ids_col``, which replaces a column of that name.
+
+    Null texts count as empty and have no ids.
+    """
+    name = _ship(documents.sparkSession, vocabulary_path)
+    schema = _fields(documents, ids_col, T.ArrayType(T.IntegerType()))
+    return documents.mapInArrow(_encode_batches(name, text_col, ids_col), schema)
+
+
+def decode_documents(encoded: DataFrame, vocabulary_path: str, ids_col: str = "token_ids", text_col: str = "text") -> DataFrame:
+    """The rows with the text of their token ids in ``text_col``, which replaces a column of that name."""
+    name = _ship(encoded.sparkSession, vocabulary_path)
+    return encoded.mapInArrow(_decode_batches(name, ids_col, text_col), _fields(encoded, text_col, T.StringType()))
+
+
+def round_trip(documents: DataFrame, vocabulary_path: str, text_col: str = "text", ids_col: str = "token_ids") -> DataFrame:
+    """Encode and decode in one pass: the ids in ``ids_col``, and in ``text_col`` the text made from them."""
+    name = _ship(documents.sparkSession, vocabulary_path)
+    encode, decode = _encode_batches(name, text_col, ids_col), _decode_batches(name, ids_col, text_col)
+    schema = _fields(documents.drop(text_col, ids_col), ids_col, T.ArrayType(T.IntegerType())).add(text_col, T.StringType())
+    return documents.mapInArrow(lambda batches: decode(encode(batches)), schema)
+
+
+def vocabulary_file() -> str:
+    """The word-end vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
 def document_tokens(spark: SparkSession, tables: str) -> DataFrame:
     """Encode and decode every document, and give digests of both results."""
-    path = vocabulary_file()
-    ids = encode_documents(read_table(spark, tables, "documents").select("doc_id", "text"), path).select("doc_id", "token_ids")
-    both = ids.withColumn("decoded", decoded(F.col("token_ids"), spark, path))
+    both = round_trip(read_table(spark, tables, "documents").select("doc_id", "text"), vocabulary_file())
     return both.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
-        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"),
     )
