@@ -19,7 +19,7 @@ def _toward_least(links: DataFrame) -> DataFrame:
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """The least node reachable from each node that has a link.
+    """The least node reachable from each linked node, but for that least node itself.
 
     ``links`` has two columns of the same orderable type, one row per link in
     either direction. Returns ``node`` and ``component``. Each round hangs

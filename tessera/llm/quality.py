@@ -159,15 +159,19 @@ def estimate_bad(patterns: np.ndarray, known: np.ndarray, counts: np.ndarray, ro
 
     ``known`` is 1 for reviewed bad, 0 for reviewed good, -1 for unreviewed.
     The start takes labellers at their word; the rates are smoothed by a few
-    imagined documents on which they are right.
+    imagined documents on which they are right. Where documents were reviewed
+    as good, a labeller fires on good ones no more often than on these.
     """
     fired = (patterns[:, None] >> np.arange(len(VOTES)) & 1).astype(float)
     bad = np.where(known >= 0, known, np.where(patterns > 0, 0.9, 0.05)).astype(float)
     rates = np.empty((2, len(VOTES)))
+    good = counts * (known == 0)
+    most_on_good = ((good[:, None] * fired).sum(axis=0) + 1) / (good.sum() + 2)
     for _ in range(rounds):
         prior = ((bad * counts).sum() + 1) / (counts.sum() + 2)
         for side, weight in enumerate((counts * (1 - bad), counts * bad)):
             rates[side] = ((weight[:, None] * fired).sum(axis=0) + (0.01, 0.5)[side]) / (weight.sum() + 1)
+        rates[0] = np.minimum(rates[0], most_on_good)
         likelihood = fired @ np.log(rates).T + (1 - fired) @ np.log1p(-np.minimum(rates, 1 - 1e-9)).T
         odds = likelihood[:, 1] - likelihood[:, 0] + math.log(prior / (1 - prior))
         bad = np.where(known >= 0, known, 1 / (1 + np.exp(-np.clip(odds, -50, 50))))
