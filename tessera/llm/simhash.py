@@ -5,7 +5,8 @@ their fingerprints differ in a few bits. The comparison is exact and tiled:
 fingerprints lie in tiles by the number of bits set in each of their four
 16-bit words, and two tiles meet only if these counts differ by no more than
 the radius in total, since every differing bit changes one count by one.
-Inside a pair of tiles NumPy compares blocks with exclusive-or and bit counts.
+A crowded tile is cut into cells of bounded size, which many tasks compare.
+Inside a cell NumPy compares blocks with exclusive-or and bit counts.
 """
 
 from __future__ import annotations
@@ -30,6 +31,9 @@ WORD_BITS = 16
 #: Shingles whose bits are counted at once, and fingerprints compared at once.
 SHINGLE_BLOCK = 1 << 15
 ROW_BLOCK, COLUMN_BLOCK = 512, 4096
+#: Fingerprints on each side of a cell, on average, and the bits of a side's number.
+CELL_ROWS, CELL_BITS = 1 << 15, 21
+SIDE_MASK = (1 << CELL_BITS) - 1
 
 
 def fingerprint(text: str | None, shingle_words: int) -> int:
@@ -78,8 +82,9 @@ def _unite(parent: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
         np.minimum.at(parent, np.maximum(root_a, root_b), np.minimum(root_a, root_b))
 
 
-def _link_tile(own: np.ndarray, bits: np.ndarray, nodes: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
-    """Compare a tile's own fingerprints with all that were sent to it.
+def _link_cell(own: np.ndarray, bits: np.ndarray, nodes: np.ndarray, radius: int,
+               among_own: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Compare a cell's own fingerprints with the others in it, and with each other if ``among_own``.
 
     Returns a forest with the same connected groups as all links found, so
     that a dense group yields one link per member and not one per pair.
@@ -89,7 +94,7 @@ def _link_tile(own: np.ndarray, bits: np.ndarray, nodes: np.ndarray, radius: int
     parent = np.arange(len(bits))
     for i in range(0, n_own, ROW_BLOCK):
         rows = bits[i:min(i + ROW_BLOCK, n_own)]
-        for j in range(i, len(bits), COLUMN_BLOCK):
+        for j in range(i if among_own else n_own, len(bits), COLUMN_BLOCK):
             a, b = np.nonzero(np.bitwise_count(rows[:, None] ^ bits[None, j:j + COLUMN_BLOCK]) <= radius)
             _unite(parent, a + i, b + j)
     root = _roots(parent, np.arange(len(bits)))
@@ -97,28 +102,29 @@ def _link_tile(own: np.ndarray, bits: np.ndarray, nodes: np.ndarray, radius: int
     return nodes[linked], nodes[root[linked]]
 
 
-def _link_tiles(radius: int):
+def _link_cells(radius: int):
     schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def tiles() -> Iterator[tuple[np.ndarray, ...]]:
-            """Whole tiles, from batches sorted by tile."""
+        def cells() -> Iterator[tuple[np.ndarray, ...]]:
+            """Whole cells, from batches sorted by cell."""
             held: list[list[np.ndarray]] = []
             for batch in batches:
-                tile, own, bits, node = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
-                cuts = np.flatnonzero(np.diff(tile)) + 1
-                for start, end in zip([0, *cuts], [*cuts, len(tile)]):
-                    if held and start < end and tile[start] != held[-1][0][-1]:
+                cell, own, bits, node = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
+                cuts = np.flatnonzero(np.diff(cell)) + 1
+                for start, end in zip([0, *cuts], [*cuts, len(cell)]):
+                    if held and start < end and cell[start] != held[-1][0][-1]:
                         yield tuple(map(np.concatenate, zip(*held)))
                         held = []
                     if start < end:
-                        held.append([x[start:end] for x in (tile, own, bits, node)])
+                        held.append([x[start:end] for x in (cell, own, bits, node)])
             if held:
                 yield tuple(map(np.concatenate, zip(*held)))
 
-        for _, own, bits, node in tiles():
+        for cell, own, bits, node in cells():
             if len(bits) > 1 and own.any():
-                a, b = _link_tile(own, bits.view(np.uint64), node, radius)
+                row, column = int(cell[0]) >> CELL_BITS & SIDE_MASK, int(cell[0]) & SIDE_MASK
+                a, b = _link_cell(own, bits.view(np.uint64), node, radius, row == column)
                 if len(a):
                     yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], schema=schema)
 
@@ -131,7 +137,33 @@ def _neighbour_steps(radius: int) -> list[tuple[int, ...]]:
     return [s for s in steps if sum(map(abs, s)) <= radius and s > (0,) * WORDS]
 
 
-def link_fingerprints(distinct: DataFrame, radius: int) -> DataFrame:
+def _in_cells(sent: DataFrame, cell_rows: int) -> DataFrame:
+    """Cut each tile into a grid of cells so that every pair to compare meets in one cell.
+
+    A tile's rows are dealt into parts by hash. Cell (r, c) holds its own
+    fingerprints of part r and compares them with part c. The tiles are
+    combinations of four bit counts, so their table is small at any input size.
+    """
+    parts = sent.groupBy("tile").agg(F.ceil(F.count(F.lit(1)) / cell_rows).cast("int").alias("parts"))
+    part = F.pmod(F.xxhash64("bits"), F.col("parts")).cast("int")
+    every = F.sequence(F.lit(0), F.col("parts") - 1)
+
+    def cell(row, column, own: bool):
+        number = F.shiftleft("tile", 2 * CELL_BITS) + F.shiftleft(row.cast("long"), CELL_BITS) + column
+        return F.struct(number.alias("cell"), F.lit(own).alias("own"))
+
+    as_row = F.transform(every, lambda column: cell(part, column, True))
+    # Two fingerprints of the tile itself meet once, in the row of the smaller part.
+    rows_met = F.when(F.col("own"), F.filter(every, lambda row: row < part)).otherwise(every)
+    as_column = F.transform(rows_met, lambda row: cell(row, part, False))
+    cells = F.when(F.col("own"), F.concat(as_row, as_column)).otherwise(as_column)
+    return (
+        sent.join(F.broadcast(parts.where("parts > 1")), "tile", "left").fillna(1, ["parts"])
+        .select(F.explode(cells).alias("cell"), "bits", "node").select("cell.*", "bits", "node")
+    )
+
+
+def link_fingerprints(distinct: DataFrame, radius: int, cell_rows: int = CELL_ROWS) -> DataFrame:
     """Links (a, b) whose connected groups are those of all fingerprints within ``radius`` bits.
 
     ``distinct`` has one row per fingerprint: ``bits`` (long) and ``node``
@@ -149,7 +181,8 @@ def link_fingerprints(distinct: DataFrame, radius: int) -> DataFrame:
 
     homes = [F.struct(tile(s).alias("tile"), F.lit(not any(s)).alias("own")) for s in [(0,) * WORDS, *_neighbour_steps(radius)]]
     sent = distinct.select(F.explode(F.array(*homes)).alias("home"), "bits", "node").select("home.*", "bits", "node")
-    return sent.repartition("tile").sortWithinPartitions("tile").mapInArrow(_link_tiles(radius), "a long, b long")
+    cells = _in_cells(sent, cell_rows)
+    return cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(_link_cells(radius), "a long, b long")
 
 
 def near_duplicate_groups(documents: DataFrame, shingle_words: int, max_bits: int, id_col: str = "doc_id",
