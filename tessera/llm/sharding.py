@@ -1,7 +1,7 @@
 """Two-pass external shuffle of a corpus into training shards.
 
 The first pass scatters the records uniformly over buckets of bounded size by
-a seeded hash of their id. The second shuffles each bucket in memory (Spark's
+a seeded hash of their id and text. The second shuffles each bucket in memory (Spark's
 ``shuffle`` is a Fisher-Yates shuffle) and writes it. Laid end to end, the
 buckets are one random order of all records, which is cut into shards whose
 row counts differ by one at most.
@@ -23,15 +23,14 @@ def shuffle_into_shards(records: DataFrame, shards: int = 16, id_col: str = "doc
     """The records in random order with their ``shard`` and gapless ``slot`` in it.
 
     All rows are kept: repeated rows, null texts (counted as one byte) and an
-    empty table need no special care. Ids only decide the bucket, so they
-    should be mostly distinct; rows that share an id, null included, share a
-    bucket. Input columns named ``shard`` or ``slot`` are replaced.
+    empty table need no special care. Rows that share an id, null included,
+    are spread by their texts; only rows that repeat both share a bucket. Input columns named ``shard`` or ``slot`` are replaced.
     """
     records = records.drop("shard", "slot")
     stored_bytes = F.coalesce(F.octet_length(text_col), F.lit(0)) + 1
     total_bytes, total = records.agg(F.sum(stored_bytes.cast("long")), F.count(F.lit(1))).first()
     buckets = max(1, math.ceil((total_bytes or 0) / bucket_bytes))
-    bucket = F.pmod(F.xxhash64(F.lit(seed), F.col(id_col)), F.lit(buckets)).cast("int")
+    bucket = F.pmod(F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col)), F.lit(buckets)).cast("int")
 
     before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = staged(
