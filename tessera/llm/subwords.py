@@ -10,13 +10,16 @@ none added.
 
 from __future__ import annotations
 
+import hashlib
 import heapq
 import json
 import os
 import re
 import unicodedata
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -143,7 +146,8 @@ class SubwordVocabulary:
 
         kept = symbol >= 0
         ids_before = np.concatenate([[0], np.cumsum(kept)])
-        word_ends = np.cumsum([sum(len(p.encode()) for p in word) for word in words], dtype=np.int64)
+        last_pieces = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)))
+        word_ends = np.concatenate([[0], ends])[last_pieces]
         return symbol[kept], np.concatenate([[0], ids_before[word_ends]])
 
     def words(self, text: str) -> list[str]:
@@ -154,9 +158,9 @@ class SubwordVocabulary:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text. All distinct words of the texts are encoded together."""
-        distinct = list(set().union(*map(self.words, texts)))
-        place = dict(zip(distinct, range(len(distinct))))
-        ids, starts = self.merge([[] if word in self.special else self.pieces(word) for word in distinct])
+        place: defaultdict[str, int] = defaultdict(count().__next__)
+        orders = [np.fromiter(map(place.__getitem__, self.words(text)), np.int32) for text in texts]
+        ids, starts = self.merge([[] if word in self.special else self.pieces(word) for word in place])
         sizes, starts = np.diff(starts), starts[:-1]
         for token, number in self.special.items():
             if token in place:
@@ -164,13 +168,12 @@ class SubwordVocabulary:
                 ids = np.append(ids, number)
         ids = ids.astype(np.int32)
 
-        def of(text: str) -> np.ndarray:
-            order = np.fromiter(map(place.__getitem__, self.words(text)), np.int64)
+        def of(order: np.ndarray) -> np.ndarray:
             size = sizes[order]
             shift = starts[order] - np.cumsum(size) + size
             return ids[np.repeat(shift, size) + np.arange(size.sum())]
 
-        return list(map(of, texts))
+        return list(map(of, orders))
 
     def decode(self, ids: Iterable[int]) -> str:
         """The tokens with a space between each two, special ones included."""
@@ -242,12 +245,34 @@ def decode_documents(encoded: DataFrame, vocabulary_path: str, ids_col: str = "t
     return encoded.mapInArrow(_decode_batches(name, ids_col, text_col), _fields(encoded, text_col, T.StringType()))
 
 
-def round_trip(documents: DataFrame, vocabulary_path: str, text_col: str = "text", ids_col: str = "token_ids") -> DataFrame:
-    """Encode and decode in one pass: the ids in ``ids_col``, and in ``text_col`` the text made from them."""
+def _digest(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
+def _digest_batches(id_col: str, text_col: str, ids_col: str):
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = [_digest(" ".join(map(str, row.values.to_numpy().tolist()))) for row in batch[ids_col]]
+            texts = [_digest(text.as_py()) for text in batch[text_col]]
+            n_tokens = pc.list_value_length(batch[ids_col]).cast(pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [batch[id_col], n_tokens, pa.array(ids, pa.string()), pa.array(texts, pa.string())],
+                [id_col, "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return digest
+
+
+def round_trip_digests(documents: DataFrame, vocabulary_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Encode and decode every text, and give the digests of its ids and of the text made from them.
+
+    Everything happens in one Python pass, so ids and texts don't travel back.
+    Ids are digested as decimal numbers with a space between each two.
+    """
     name = _ship(documents.sparkSession, vocabulary_path)
-    encode, decode = _encode_batches(name, text_col, ids_col), _decode_batches(name, ids_col, text_col)
-    schema = _fields(documents.drop(text_col, ids_col), ids_col, T.ArrayType(T.IntegerType())).add(text_col, T.StringType())
-    return documents.mapInArrow(lambda batches: decode(encode(batches)), schema)
+    encode, decode = _encode_batches(name, text_col, "token_ids"), _decode_batches(name, "token_ids", text_col)
+    digest = _digest_batches(id_col, text_col, "token_ids")
+    schema = T.StructType([documents.schema[id_col]]).add("n_tokens", "long").add("ids_sha256", "string").add("decoded_sha256", "string")
+    return documents.select(id_col, text_col).mapInArrow(lambda batches: digest(decode(encode(batches))), schema)
 
 
 def vocabulary_file() -> str:
@@ -257,10 +282,4 @@ def vocabulary_file() -> str:
 
 def document_tokens(spark: SparkSession, tables: str) -> DataFrame:
     """Encode and decode every document, and give digests of both results."""
-    both = round_trip(read_table(spark, tables, "documents").select("doc_id", "text"), vocabulary_file())
-    return both.select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
-        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"),
-    )
+    return round_trip_digests(read_table(spark, tables, "documents"), vocabulary_file())
