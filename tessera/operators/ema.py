@@ -2,7 +2,7 @@
 
 An exponential moving average is a recursion over the key's rows in order,
 which no built-in window function expresses, so it runs once per key with
-``applyInPandas``, sorted inside the task. A key here is one symbol, whose
+``applyInArrow``, sorted inside the task. A key here is one symbol, whose
 rows are bounded by the number of trading days, so groups stay small.
 
 ``ema(x, alpha, m)`` starts at the first non-NULL value and then follows
@@ -17,8 +17,8 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.session import ship_package
@@ -61,25 +61,21 @@ def with_indicators(
 ) -> DataFrame:
     """Add ``macd``, ``macd_signal``, ``macd_hist`` and ``rsi`` per ``key``.
 
-    All input columns pass through unchanged. Select only the columns needed
-    downstream before calling it: Catalyst cannot prune through Python.
+    All input columns pass through unchanged, as Arrow data. Select only the
+    columns needed downstream before calling it: Catalyst cannot prune through
+    Python.
     """
     out_schema = T.StructType(
         df.schema.fields + [T.StructField(c, T.DoubleType(), True) for c in INDICATOR_COLUMNS]
     )
 
-    def per_key(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order, kind="stable").reset_index(drop=True)
-        price = pdf[close].astype("float64")
+    def per_key(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by(order)
+        price = rows[close].to_pandas().astype("float64")
         line, signal = macd_lines(price, fast, slow, sign)
-        pdf["macd"] = line
-        pdf["macd_signal"] = signal
-        pdf["macd_hist"] = line - signal
-        pdf["rsi"] = rsi(price, rsi_window)
-        return pdf
+        for name, values in zip(INDICATOR_COLUMNS, (line, signal, line - signal, rsi(price, rsi_window))):
+            rows = rows.append_column(name, pa.array(values, pa.float64(), from_pandas=True))
+        return rows
 
     ship_package(df.sparkSession)
-    result = df.groupBy(key).applyInPandas(per_key, out_schema)
-    return result.withColumns(
-        {c: F.when(F.isnan(F.col(c)), F.lit(None).cast("double")).otherwise(F.col(c)) for c in INDICATOR_COLUMNS}
-    )
+    return df.groupBy(key).applyInArrow(per_key, out_schema)

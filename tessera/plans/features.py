@@ -94,12 +94,11 @@ def compute_features(
     types = dict(panel.dtypes)
     df = panel
     if indicators:
-        # Only the close goes through Python; the four indicator columns come
-        # back by a join that adaptive execution broadcasts when they are small.
-        narrow = df.select(KEY, ORDER, "adj_close")
-        lines = with_indicators(narrow, KEY, ORDER, "adj_close", cfg.macd_fast, cfg.macd_slow, cfg.macd_sign,
-                                cfg.rsi_window).drop("adj_close")
-        df = df.join(lines, [KEY, ORDER], "left")
+        # The whole panel goes through the pass: joining the indicators back would build it twice.
+        df = with_indicators(df, KEY, ORDER, "adj_close", cfg.macd_fast, cfg.macd_slow, cfg.macd_sign, cfg.rsi_window)
+        # About 200 window functions per row cost more than the size of the rows tells adaptive
+        # execution, which leaves a partitioning with a given number as it is.
+        df = df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), KEY)
 
     def dtype_of(c):
         return {"bigint": T.LongType(), "int": T.IntegerType()}.get(types.get(c, "double"), T.DoubleType())
