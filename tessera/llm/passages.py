@@ -2,15 +2,18 @@
 
 Texts are cut into units at line ends and sentence ends. The digests of all
 normalised units are grouped over the whole corpus, and each unit belongs to
-the document with the smallest id that holds it. Elsewhere, a run of repeated
-units is removed once it is long enough to be a passage and not a chance
-repeat. What stays keeps its offsets in the original text.
+the document with the smallest id that holds it; every other occurrence is
+removed. Units of one or two words repeat by chance, so they are compared
+together with their neighbours, as runs of many words. What stays keeps its
+offsets in the original text.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import pandas as pd
@@ -22,8 +25,9 @@ from pyspark.sql import functions as F
 from tessera.llm.staging import read_table, staged
 from tessera.session import ship_package
 
-UNIT_END = re.compile(r"(?<=[.!?\n])")
-#: Shorter units are too common to compare; they go with the repeated units around them.
+#: After a line end, or after the last of the signs that end a sentence.
+UNIT_END = re.compile(r"(?<=\n)|(?<=[.!?])(?![.!?])")
+#: Shorter units repeat by chance and are compared in runs only.
 MIN_UNIT_WORDS = 3
 OUTPUT_ROWS = 50_000
 
@@ -40,69 +44,88 @@ def units(text: str) -> Iterator[Unit]:
 
     Case and white space do not matter to the digest. It has 64 bits: over
     10^12 distinct units, a given unit meets a wrong equal with a chance of
-    about one in ten million, and it takes a run of them to remove text.
+    about one in ten million.
     """
     start = 0
     for piece in UNIT_END.split(text):
         words = piece.lower().split()
-        digest = xxhash.xxh64_intdigest(" ".join(words)) - (1 << 63) if len(words) >= MIN_UNIT_WORDS else 0
-        yield Unit(start, start + len(piece), len(words), digest)
+        joined = " ".join(words)
+        yield Unit(start, start + len(piece), len(words), xxhash.xxh64_intdigest(joined) - (1 << 63))
         start += len(piece)
 
 
-def _unit_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per document and distinct unit: digest, id, words, and whether the document repeats it."""
-    names = ["digest", "id", "words", "again"]
+def compared(parts: list[Unit], min_words: int) -> Iterator[tuple[int, int, int]]:
+    """First unit, end (exclusive) and digest of each stretch of a text that is compared.
+
+    A unit with enough words is a stretch by itself. A shorter one is in two:
+    the shortest of ``min_words`` words that starts with it, and the shortest
+    that ends with it. So whatever its neighbours, it is found in every
+    repeated run of that many words.
+    """
+    worded = [i for i, part in enumerate(parts) if part.words]
+    total = [0, *accumulate(parts[i].words for i in worded)]
+    digests = b"".join(parts[i].digest.to_bytes(8, "big", signed=True) for i in worded)
+    for k, i in enumerate(worded):
+        if parts[i].words >= MIN_UNIT_WORDS:
+            yield i, i + 1, parts[i].digest
+            continue
+        ahead = k, bisect_left(total, total[k] + min_words)
+        behind = bisect_right(total, total[k + 1] - min_words) - 1, k + 1
+        for first, end in (ahead, behind):
+            if first >= 0 and end < len(total):
+                yield worded[first], worded[end - 1] + 1, xxhash.xxh64_intdigest(digests[8 * first:8 * end], 1) - (1 << 63)
+
+
+def _stretch_rows(min_words: int):
+    """Per document and distinct stretch: digest, id, and whether the document repeats it."""
+    names, kinds = ["digest", "id", "again"], [pa.int64(), pa.int64(), pa.bool_()]
 
     def flush(rows: list[tuple]) -> pa.RecordBatch:
-        kinds = [pa.int64(), pa.int64(), pa.int32(), pa.bool_()]
         return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
 
-    rows: list[tuple] = []
-    for batch in batches:
-        for number, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            seen: dict[int, list] = {}
-            for unit in units(text.as_py() or ""):
-                if unit.words >= MIN_UNIT_WORDS:
-                    if unit.digest in seen:
-                        seen[unit.digest][3] = True
-                    else:
-                        seen[unit.digest] = [unit.digest, number, unit.words, False]
-            rows.extend(seen.values())
-            if len(rows) >= OUTPUT_ROWS:
-                yield flush(rows)
-                rows = []
-    if rows:
-        yield flush(rows)
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows: list[tuple] = []
+        for batch in batches:
+            for number, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                first_end: dict[int, int] = {}
+                again: set[int] = set()
+                for start, end, digest in compared(list(units(text.as_py() or "")), min_words):
+                    if start >= first_end.setdefault(digest, end):
+                        again.add(digest)
+                rows.extend((digest, number, digest in again) for digest in first_end)
+                if len(rows) >= OUTPUT_ROWS:
+                    yield flush(rows)
+                    rows = []
+        if rows:
+            yield flush(rows)
+
+    return read
 
 
 def cut(text: str, owners: dict[int, int], own_id: int, min_words: int) -> dict:
-    """Remove the runs of repeated units that have at least ``min_words`` words.
+    """Remove every repeated stretch but those that ``own_id`` itself keeps.
 
-    ``owners`` maps the digests of repeated units to the document that keeps
-    them; a unit that ``own_id`` itself keeps stays at its first place.
+    ``owners`` maps the digests of repeated stretches to the document that
+    keeps them; there, the first place stays, and what overlaps it.
     """
+    parts = list(units(text))
+    kept_in: list[int | None] = [None] * len(parts)
+    first_end: dict[int, int] = {}
+    for start, end, digest in compared(parts, min_words):
+        later = start >= first_end.setdefault(digest, end)
+        if digest in owners and (later or owners[digest] != own_id):
+            for i in range(start, end):
+                kept_in[i] = owners[digest] if kept_in[i] is None else min(kept_in[i], owners[digest])
     removed: list[dict] = []
-    run: list[Unit] = []
-    seen: set[int] = set()
-
-    def close():
-        while run and run[-1].words < MIN_UNIT_WORDS:
-            run.pop()
-        if sum(u.words for u in run) >= min_words:
-            removed.append({"start": run[0].start, "end": run[-1].end, "kept_in": owners[run[0].digest]})
-        run.clear()
-
-    for unit in units(text):
-        if unit.words < MIN_UNIT_WORDS:
-            if run:
-                run.append(unit)
-        elif unit.digest in owners and (owners[unit.digest] != own_id or unit.digest in seen):
-            run.append(unit)
+    joins = False  # whether only white space lies between the last removed unit and this one
+    for part, owner in zip(parts, kept_in):
+        if owner is None:
+            joins = joins and not part.words
+        elif joins and removed[-1]["kept_in"] == owner:
+            removed[-1]["end"] = part.end
         else:
-            close()
-        seen.add(unit.digest)
-    close()
+            removed.append({"start": part.start, "end": part.end, "kept_in": owner})
+            joins = True
     edges = [0, *(x for r in removed for x in (r["start"], r["end"])), len(text)]
     kept = [{"start": a, "end": b} for a, b in zip(edges[::2], edges[1::2]) if a < b]
     return {"text": "".join(text[k["start"]:k["end"]] for k in kept), "removed": removed, "kept": kept}
@@ -112,24 +135,25 @@ def without_repeated_passages(documents: DataFrame, min_words: int = 20, id_col:
                               text_col: str = "text") -> DataFrame:
     """The documents that lose a passage, with what stays of each.
 
+    Repeated lines and sentences go one by one; ``min_words`` is the length
+    from which a repeated run goes whose units have one or two words each.
     Returns the id, ``text`` (what stays), ``removed`` (start, end and
-    ``kept_in``, the document that keeps the passage) and ``kept`` (start and
+    ``kept_in``, the first document that holds the passage) and ``kept`` (start and
     end in the original text), all in characters. Documents without repeated
     passages, null texts and rows without an id are not in the result. Ids are
     integers; rows that share an id are one document to the comparison.
     """
     ship_package(documents.sparkSession)
     texts = documents.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    held = staged(texts.mapInArrow(_unit_rows, "digest long, id long, words int, again boolean"), "passage-units")
+    held = staged(texts.mapInArrow(_stretch_rows(min_words), "digest long, id long, again boolean"), "passage-units")
     repeated = (
         held.groupBy("digest").agg(F.min("id").alias("owner"), F.count(F.lit(1)).alias("n"), F.max("again").alias("again"))
         .where("n > 1 OR again").select("digest", "owner")
     )
     to_cut = staged(
         held.join(repeated, "digest").where("id <> owner OR again")
-        .groupBy("id").agg(F.collect_list(F.struct("digest", "owner")).alias("owners"),
-                           F.sum(F.when(F.col("again"), F.lit(min_words)).otherwise(F.col("words"))).alias("words"))
-        .where(F.col("words") >= min_words).select("id", "owners.digest", "owners.owner"),
+        .groupBy("id").agg(F.collect_list(F.struct("digest", "owner")).alias("owners"))
+        .select("id", "owners.digest", "owners.owner"),
         "repeated-units",
     )
     span = "struct<start:int,end:int>"
