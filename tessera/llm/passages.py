@@ -26,9 +26,11 @@ from tessera.llm.staging import read_table, staged
 from tessera.session import ship_package
 
 #: After a line end, or after the last of the signs that end a sentence.
-UNIT_END = re.compile(r"(?<=\n)|(?<=[.!?])(?![.!?])")
+UNIT_END = re.compile(r"(?<=\n)|(?<=[.!?。！？])(?![.!?。！？])")
 #: Shorter units repeat by chance and are compared in runs only.
 MIN_UNIT_WORDS = 3
+#: So many characters count as a word at least, for text written without spaces.
+WORD_CHARACTERS = 8
 OUTPUT_ROWS = 50_000
 
 
@@ -50,7 +52,8 @@ def units(text: str) -> Iterator[Unit]:
     for piece in UNIT_END.split(text):
         words = piece.lower().split()
         joined = " ".join(words)
-        yield Unit(start, start + len(piece), len(words), xxhash.xxh64_intdigest(joined) - (1 << 63))
+        size = max(len(words), len(joined) // WORD_CHARACTERS)
+        yield Unit(start, start + len(piece), size, xxhash.xxh64_intdigest(joined) - (1 << 63))
         start += len(piece)
 
 
