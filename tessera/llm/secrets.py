@@ -2,7 +2,7 @@
 
 Three patterns find secrets by their form. Besides, every long run of token
 characters is measured by the Shannon entropy of a sliding window, with a
-threshold for its character class; counts are updated as the window moves.
+threshold for the window's character class; counts are updated as it moves.
 """
 
 from __future__ import annotations
@@ -29,8 +29,15 @@ KINDS = (*(p[0] for p in PATTERNS), "entropy")
 
 WINDOW = 20
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{%d,}" % WINDOW)
-#: Character class, and the least entropy in bits of a window of random characters.
-CLASSES = ((re.compile(r"[0-9A-Fa-f]+"), 3.2), (re.compile(r"[A-Za-z0-9+/_=-]+"), 4.0))
+#: Character class, how many of lower case, upper case and digits a window must
+#: mix, and its least entropy in bits. Of random windows, 1 % have less than the
+#: classes that mix kinds ask for. Words run together look alike, so windows of
+#: fewer kinds need more.
+CLASSES = tuple((re.compile("[%s]{%d,}" % (characters, WINDOW)), kinds, bits) for characters, kinds, bits in (
+    ("0-9A-F", 2, 2.9), ("0-9A-Fa-f", 3, 3.1), ("0-9A-Fa-f", 1, 3.2),
+    ("0-9a-z", 2, 3.4), ("0-9A-Z", 2, 3.4),
+    ("A-Za-z0-9+/_=-", 3, 3.64), ("A-Za-z0-9+/_=-", 0, 4.0),
+))
 #: Runs that only look random: alphabets, digit series and placeholders.
 ALLOWED = (r"(?i)abcdefgh", r"01234567|12345678", r"(?i)example|placeholder|changeme|xxxxxx")
 
@@ -38,9 +45,17 @@ ALLOWED = (r"(?i)abcdefgh", r"01234567|12345678", r"(?i)example|placeholder|chan
 _TERMS = [0.0, *(c * math.log2(c) for c in range(1, WINDOW + 1))]
 
 
-def random_spans(run: str, least_bits: float) -> Iterator[tuple[int, int]]:
-    """The parts of a run that windows of at least ``least_bits`` entropy cover."""
+def _kind(character: str) -> int:
+    return 0 if character.islower() else 1 if character.isupper() else 2 if character.isdigit() else 3
+
+
+def random_spans(run: str, least_bits: float, kinds: int = 0) -> Iterator[tuple[int, int]]:
+    """The parts of a run that windows of at least ``least_bits`` entropy cover.
+
+    Only windows count that mix ``kinds`` of lower case, upper case and digits.
+    """
     counts: dict[str, int] = {}
+    of_kind = [0] * 4
     total = 0.0  # sum of c * log2(c); the entropy is log2(WINDOW) - total / WINDOW
     most = (math.log2(WINDOW) - least_bits) * WINDOW + 1e-9
     start = end = -1
@@ -48,10 +63,11 @@ def random_spans(run: str, least_bits: float) -> Iterator[tuple[int, int]]:
         c = counts.get(new, 0)
         total += _TERMS[c + 1] - _TERMS[c] if c < WINDOW else 0.0
         counts[new] = c + 1
+        of_kind[_kind(new)] += 1
         if i + 1 < WINDOW:
             continue
         first = i + 1 - WINDOW
-        if total <= most:
+        if total <= most and sum(map(bool, of_kind[:3])) >= kinds:
             if first > end:
                 if end >= 0:
                     yield start, end
@@ -60,10 +76,45 @@ def random_spans(run: str, least_bits: float) -> Iterator[tuple[int, int]]:
         c = counts[run[first]]
         total -= _TERMS[c] - _TERMS[c - 1]
         counts[run[first]] = c - 1
+        of_kind[_kind(run[first])] -= 1
     if end >= 0:
         yield start, end
 
 
+def without_allowed(run: str, allowed: re.Pattern) -> str:
+    """The run with spaces in place of what ``allowed`` matches, up to the next sign that is no letter or digit."""
+    shown, done = [], 0
+    for m in allowed.finditer(run):
+        start, end = m.span()
+        if start == end or end <= done:
+            continue
+        while start > done and run[start - 1].isalnum():
+            start -= 1
+        while end < len(run) and run[end].isalnum():
+            end += 1
+        start = max(start, done)
+        shown += [run[done:start], " " * (end - start)]
+        done = end
+    return "".join(shown) + run[done:]
+
+
+def random_parts(run: str, allowed: re.Pattern) -> list[tuple[int, int]]:
+    """The parts of a run that look random in any character class, in order and apart."""
+    shown = without_allowed(run, allowed)
+    found = sorted(
+        (part.start() + start, part.start() + end)
+        for characters, kinds, bits in CLASSES for part in characters.finditer(shown)
+        for start, end in random_spans(part.group(), bits, kinds)
+    )
+    apart: list[tuple[int, int]] = []
+    for start, end in found:
+        if apart and start <= apart[-1][1]:
+            apart[-1] = apart[-1][0], max(end, apart[-1][1])
+        else:
+            apart.append((start, end))
+    return apart
+
+
 def find_secrets(text: str, allowed: re.Pattern) -> list[tuple[str, int, int]]:
     """Kind, start and end (exclusive, in characters) of all secrets, by start and then kind.
 
@@ -77,11 +128,9 @@ def find_secrets(text: str, allowed: re.Pattern) -> list[tuple[str, int, int]]:
     ]
     known = list(found)
     for m in CANDIDATE.finditer(text):
-        run = m.group()
-        least_bits = next(bits for kind, bits in CLASSES if kind.fullmatch(run))
-        for start, end in random_spans(run, least_bits):
+        for start, end in random_parts(m.group(), allowed):
             a, b = m.start() + start, m.start() + end
-            if not allowed.search(run) and all(b <= s or e <= a for s, _, e in known):
+            if all(b <= s or e <= a for s, _, e in known):
                 found.append((a, len(PATTERNS), b))
     return [(KINDS[rank], start, end) for start, rank, end in sorted(found)]
 
@@ -89,8 +138,9 @@ def find_secrets(text: str, allowed: re.Pattern) -> list[tuple[str, int, int]]:
 def secret_spans(text, allow_list: Sequence[str] = ALLOWED):
     """The column of secrets in a text column: an array of kind, start and end.
 
-    Null and empty texts have none. ``allow_list`` holds patterns; a run of
-    characters that one of them matches is not reported for its entropy.
+    Null and empty texts have none. ``allow_list`` holds patterns; letters
+    and digits joined to what one of them matches are not reported for their
+    entropy.
     """
     allowed = re.compile("|".join(f"(?:{p})" if not p.startswith("(?i)") else f"(?i:{p[4:]})" for p in allow_list) or r"(?!)")
 
