@@ -4,7 +4,8 @@ Each stage takes the documents that the one before it kept, and calls one
 operator of ``tessera.llm``: bad documents go, then exact copies, near copies
 and documents that hold benchmark items; what stays is encoded. ``run`` writes
 every stage's result to the shared work folder and reads it again, so a lost
-executor repeats one stage at most.
+executor repeats one stage at most. Stages tell rows apart by a number of their
+own, so ids may be missing or shared.
 """
 
 from __future__ import annotations
@@ -16,36 +17,53 @@ from tessera.llm import decontaminate, digest_index, quality, simhash, subwords
 from tessera.llm.staging import read_table, staged
 
 
+#: Numbers the rows from the first stage to the last but one.
+ROW = "corpus_row"
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a unique number each, in the order of their ids; rows without an id come last."""
+    if ROW in docs.columns:
+        return docs
+    order = [F.col("doc_id").asc_nulls_last(), F.col(ROW)]
+    by_id = docs.withColumn(ROW, F.monotonically_increasing_id()).repartitionByRange(*order).sortWithinPartitions(*order)
+    return staged(by_id.withColumn(ROW, F.monotonically_increasing_id()), "numbered-documents")
+
+
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents whose id is not in the column ``doc_id`` of ``dropped``."""
-    return docs.join(staged(dropped.select("doc_id").distinct(), "dropped-documents"), "doc_id", "left_anti").select(docs.columns)
+    """The documents whose number is not in ``dropped``."""
+    return docs.join(staged(dropped.select(ROW).distinct(), "dropped-documents"), ROW, "left_anti").select(docs.columns)
 
 
 def drop_bad(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep what the quality classifier accepts."""
+    docs = _numbered(docs)
     model = quality.fit(docs, read_table(spark, sf_dir, "labels"))
     return docs.where(quality.bad_probability(F.col("text"), model) < 0.5)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each text."""
-    return _without(docs, digest_index.new_index(spark).add(docs).where("NOT kept"))
+    docs = _numbered(docs)
+    return _without(docs, digest_index.new_index(spark).add(docs, id_col=ROW).where("NOT kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate group."""
-    groups = simhash.near_duplicate_groups(docs, shingle_words=3, max_bits=2)
-    return _without(docs, groups.where("doc_id <> component_id"))
+    docs = _numbered(docs)
+    groups = simhash.near_duplicate_groups(docs, shingle_words=3, max_bits=2, id_col=ROW)
+    return _without(docs, groups.where(F.col(ROW) != F.col("component_id")))
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    return _without(docs, decontaminate.leaked_items(docs, read_table(spark, sf_dir, "benchmark")))
+    docs = _numbered(docs)
+    return _without(docs, decontaminate.leaked_items(docs, read_table(spark, sf_dir, "benchmark"), id_col=ROW))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add the token ids of each text."""
-    return subwords.encode_documents(docs, subwords.vocabulary_file())
+    return subwords.encode_documents(docs.drop(ROW), subwords.vocabulary_file())
 
 
 STAGES = [
