@@ -46,12 +46,14 @@ def shuffle_into_shards(records: DataFrame, shards: int = 16, id_col: str = "doc
         .select("start", F.posexplode(F.shuffle("records", seed)).alias("offset", "record"))
         .withColumn("position", F.col("start") + F.col("offset"))
     )
+    return in_shards(shuffled, total, shards).select("record.*", "shard", "slot")
+
+
+def in_shards(placed: DataFrame, total: int, shards: int) -> DataFrame:
+    """Add ``shard`` and ``slot`` to rows whose ``position`` (long) counts from 0 to ``total``."""
     shard = F.expr(f"position * {shards} div {max(total, 1)}")
-    first = F.expr(f"(shard * {total} + {shards - 1}) div {shards}")
-    return (
-        shuffled.withColumn("shard", shard.cast("int"))
-        .select("record.*", "shard", (F.col("position") - first).alias("slot"))
-    )
+    first = F.expr(f"(cast(shard AS long) * {total} + {shards - 1}) div {shards}")
+    return placed.withColumn("shard", shard.cast("int")).withColumn("slot", F.col("position") - first)
 
 
 def write_shards(sharded: DataFrame, path: str) -> DataFrame:
