@@ -24,8 +24,10 @@ from tessera.operators.ema import with_indicators
 from tessera.plans import features as FE
 from tessera.plans import forecast as FC
 from tessera.plans import market as M
+from tessera.plans import outcomes as OC
 from tessera.plans import refresh as RF
 from tessera.plans import revisions as RV
+from tessera.plans import statements as SM
 from tessera.plans import strategy as ST
 from tessera.session import new_work_path
 from tessera.sources import sinks
@@ -45,6 +47,7 @@ SEQ_LEN, LABEL_LEN, PRED_LEN = 96, 48, 24
 LAMBDAS = (0.1, 1.0, 10.0)
 RUN_ID = "run-0001"
 BATCH_SEED = 7
+RANKED_FEATURES = ["cap_rank", "close_ma_120_disparity", "return_240", "volatility_60", "sharpe_240", "turnover_5"]
 
 
 def _inputs(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
@@ -268,12 +271,28 @@ def create_feature_table(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(rows, "position int, column_name string, data_type string, is_key boolean, is_version boolean")
 
 
-def daily_features_full(spark: SparkSession, root: str) -> DataFrame:
-    """Full refresh into a new feature table; returns the stored rows."""
+def _stored_features(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
+    """Run a full refresh into a new feature table and read the newest rows, or some of their columns."""
     mi, li, pr = _market(spark, root)
     path = new_work_path(spark, "daily_features")
     RF.daily_features_run(spark, mi, li, pr, path, True, RUN_TS, CONFIG, _today()).collect()
-    return RF.newest_rows(spark, path)
+    return RF.newest_rows(spark, path, columns)
+
+
+def daily_features_full(spark: SparkSession, root: str) -> DataFrame:
+    """Full refresh into a new feature table; returns the stored rows."""
+    return _stored_features(spark, root)
+
+
+def signal_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Returns after each crossing and breakout signal of the stored feature table."""
+    return OC.signal_outcomes(_stored_features(spark, root, ["trade_date", "symbol", *OC.SIGNALS, *OC.outcome_columns()]))
+
+
+def feature_quintile_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Returns over the month after each month's end, by quintile of six stored features."""
+    stored = _stored_features(spark, root, ["trade_date", "symbol", *RANKED_FEATURES, *OC.outcome_columns([20])])
+    return OC.feature_quintile_returns(stored, RANKED_FEATURES)
 
 
 def daily_features_incremental(spark: SparkSession, root: str) -> DataFrame:
@@ -505,6 +524,16 @@ def duplicate_drilldown(spark: SparkSession, root: str) -> DataFrame:
     return keyed.rows_of_keys(filings, duplicate_audit(filings), list(FILING_KEY))
 
 
+def current_statement_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The lines of each report's newest filing."""
+    return SM.current_statement_lines(TB.read_input(spark, root, "filings"))
+
+
+def company_fundamentals(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly size, debt, profitability and growth of every company."""
+    return SM.company_fundamentals(current_statement_lines(spark, root))
+
+
 # ---------------------------------------------------------------- forecasting
 
 def _series(spark, root):

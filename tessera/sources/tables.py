@@ -253,17 +253,3 @@ def project_rename(df: DataFrame, columns: Sequence[str] | None = None, renames:
         names = set(prefixed or out.columns)
         out = out.select(*[F.col(c).alias(f"{prefix}{c}") if c in names else F.col(c) for c in out.columns])
     return out
-
-
-def read_csv_series(spark: SparkSession, path: str, channels: Sequence[str], series_id: str | None = None,
-                    date_column: str = "date", timestamp_format: str | None = None) -> DataFrame:
-    """Read a header CSV of one series (time column, then numeric channels in
-    file order) with an explicit schema, as (series_id, ts, channels...).
-
-    The series id defaults to the file name without extension; timestamps are
-    parsed as wall-clock ``timestamp_ntz``."""
-    fields = [T.StructField(date_column, T.StringType())] + [T.StructField(c, T.DoubleType()) for c in channels]
-    raw = spark.read.schema(T.StructType(fields)).option("header", True).csv(path)
-    sid = series_id or path.rstrip("/").split("/")[-1].rsplit(".", 1)[0]
-    ts = F.to_timestamp_ntz(F.col(date_column), F.lit(timestamp_format)) if timestamp_format else F.to_timestamp_ntz(F.col(date_column))
-    return raw.select(F.lit(sid).alias("series_id"), ts.alias("ts"), *channels)

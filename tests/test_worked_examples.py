@@ -131,15 +131,9 @@ def test_cross_signal_rule(spark):
     assert [r["s"] for r in out.orderBy("k").collect()] == [None, 0, 0, 1, -1]
 
 
-def test_csv_series_and_projection(spark, tmp_path):
-    from tessera.sources.tables import project_rename, read_csv_series
-
-    # A made-up two-channel series file for the test.
-    path = tmp_path / "meter-a.csv"
-    path.write_text("date,x,OT\n2020-01-01 00:00:00,1.5,10\n2020-01-01 01:00:00,,11\n")
-    df = read_csv_series(spark, str(path), ["x", "OT"])
-    rows = df.orderBy("ts").collect()
-    assert [r["series_id"] for r in rows] == ["meter-a", "meter-a"]
-    assert rows[0]["ts"] == dt.datetime(2020, 1, 1, 0, 0) and rows[1]["x"] is None and rows[1]["OT"] == 11.0
+def test_projection_with_new_names(spark):
+    from tessera.sources.tables import project_rename
+
+    df = spark.createDataFrame([(1, 2, 3)], "ts int, x int, OT int")
     out = project_rename(df, ["ts", "x", "OT"], {"OT": "oil"}, prefix="m_", prefixed=["x", "oil"])
     assert out.columns == ["ts", "m_x", "m_oil"]
