@@ -20,7 +20,9 @@ from tessera.config import FeatureConfig
 from tessera.functions import calendar as cal
 from tessera.functions import scalars as S
 from tessera.operators import keyed, ridge
+from tessera.operators.backtest import compare_forecasters
 from tessera.operators.ema import with_indicators
+from tessera.plans import baselines as BL
 from tessera.plans import features as FE
 from tessera.plans import forecast as FC
 from tessera.plans import market as M
@@ -639,9 +641,31 @@ def window_batches(spark: SparkSession, root: str) -> DataFrame:
     return FC.window_batches(windows, 32, BATCH_SEED)
 
 
+def training_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Every batch of 32 windows as one written record."""
+    rows, _ = _scaled_splits(spark, root)
+    windows = FC.forecast_windows(rows, SEQ_LEN, LABEL_LEN, PRED_LEN, CH)
+    return FC.write_training_batches(windows, new_work_path(spark, "training-batches"), 32, BATCH_SEED)
+
+
+def caller_model_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Three simple forecasters on all test windows, and the best per series."""
+    rows, _ = _scaled_splits(spark, root)
+    models = {"last": BL.repeat_last, "day_before": BL.day_before, "mean": BL.repeat_mean}
+    return compare_forecasters(rows, models, CH, SEQ_LEN, PRED_LEN, FC.series_mark(F.col(FC.TS)), LABEL_LEN)
+
+
+def target_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """The oil temperature of every test window, forecast from all channels."""
+    from tessera.plans.experiment import run_target_forecast
+
+    run = run_target_forecast(spark, _series(spark, root), new_work_path(spark, "target_runs"), RUN_ID, SEQ_LEN, PRED_LEN, LAMBDAS, CH)
+    return run["predictions"].select(FC.SERIES, "window_id", "step", FC.TS, "pred", "actual")
+
+
 def future_timestamps(spark: SparkSession, root: str) -> DataFrame:
     """The 24 timestamps after each series' end."""
-    return FC.future_timestamps(_series(spark, root), PRED_LEN)
+    return FC.future_timestamps(TB.read_input(spark, root, "meter_series"), PRED_LEN)
 
 
 def prediction_window(spark: SparkSession, root: str) -> DataFrame:
@@ -670,15 +694,15 @@ def metric_corr(spark: SparkSession, root: str) -> DataFrame:
     return FC.metric_corr(_persistence_pairs(spark, root))
 
 
-def _models(spark, root, lambdas):
+def _models(spark, root, lambdas, penalty_per="element"):
     rows, stats = _scaled_splits(spark, root)
     wstats = ridge.window_statistics(rows, CH, SEQ_LEN, PRED_LEN, ("train", "val"))
-    return rows, stats, ridge.fit_models(wstats, CH, SEQ_LEN, PRED_LEN, lambdas)
+    return rows, stats, ridge.fit_models(wstats, CH, SEQ_LEN, PRED_LEN, lambdas, penalty_per)
 
 
 def forecast_fit(spark: SparkSession, root: str) -> DataFrame:
-    """Ridge fit per series with penalty 1."""
-    _, _, models = _models(spark, root, (1.0,))
+    """Ridge fit per series with penalty 1 on the error summed over a window."""
+    _, _, models = _models(spark, root, (1.0,), "window")
     return models.select(FC.SERIES, "n_train_windows", "train_mse", "val_mse")
 
 

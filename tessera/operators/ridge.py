@@ -1,17 +1,16 @@
 """Direct multi-step linear forecaster fitted by ridge regression.
 
 For a window with inputs ``x`` (``seq_len`` rows of ``C`` channels, flattened)
-and future rows ``y`` (``pred_len`` rows, flattened), the model is
-``y_hat = W' x + b``. It minimizes the mean squared error over the training
+and future rows ``y`` (``pred_len`` rows of all channels or some, flattened),
+the model is ``y_hat = W' x + b``. It minimizes the mean squared error over the training
 windows plus ``lam * ||W||^2`` (the intercept is not penalized); windows with a
 NULL in ``x`` or ``y`` are left out.
 
-Scale. The windows are never materialized as rows. Each block of a series
-(see :mod:`tessera.operators.series`) builds its windows in NumPy inside its
-task and emits sufficient statistics (count, sums, ``X'X``, ``X'Y``, sum of
-``y'y``). They are summed per series by a grouped aggregate in long form,
-combined map-side, so a long series spreads over many tasks; the summed
-statistics have a size fixed by the model dimensions, not the data. One task
+Scale. The windows are never materialized as rows. Each task builds those of
+its blocks (see :mod:`tessera.operators.series`) in NumPy and adds up
+sufficient statistics over all blocks of a series that it holds: count, sums,
+half of the symmetric ``X'X``, ``X'Y`` and the sum of ``y'y``. Their size is fixed by the model
+dimensions, not the data. They travel in parts, each summed as a stream. One task
 per series then solves the small linear systems, for every candidate
 penalty at once, and derives training and validation errors exactly from
 the statistics.
@@ -19,7 +18,7 @@ the statistics.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -27,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.operators.backtest import BLOCK, Windows, over_windows, windows_of_block
 from tessera.operators.series import blocked_rows
 from tessera.session import ship_package
 
@@ -47,21 +47,37 @@ MODEL_SCHEMA = T.StructType(
 )
 
 
-def _windows(pdf: pd.DataFrame, channels, seq_len, pred_len, block_rows):
-    """Complete windows starting in this block: (starts, X, Y), NaN-free."""
-    pdf = pdf.sort_values("_j")
-    width = seq_len + pred_len
-    z = pdf[list(channels)].to_numpy(dtype="float64")
-    j = pdf["_j"].to_numpy()
-    c = z.shape[1]
-    if len(z) < width:
-        return np.empty(0, dtype="int64"), np.empty((0, seq_len * c)), np.empty((0, pred_len * c))
-    views = np.lib.stride_tricks.sliding_window_view(z, (width, c)).reshape(len(z) - width + 1, width * c)
-    starts = j[: len(z) - width + 1]
-    blk = int(pdf["_blk"].iloc[0])
-    last = int(pdf["_last"].iloc[0])
-    keep = (starts >= blk * block_rows) & (starts < (blk + 1) * block_rows) & (starts <= last)
-    return starts[keep], views[keep, : seq_len * c], views[keep, seq_len * c:]
+#: Numbers of a series' statistics that travel in one row.
+PART_VALUES = 1 << 15
+STATISTICS_SCHEMA = f"{SERIES} string, split string, part int, v array<double>"
+
+
+def _in_groups(batches: Iterator[pd.DataFrame], key: list[str]) -> Iterator[pd.DataFrame]:
+    """The frames of each key, from batches sorted by it."""
+    held: list[pd.DataFrame] = []
+    for batch in batches:
+        for _, rows in batch.groupby(key, sort=False):
+            if held and held[-1][key].iloc[0].tolist() != rows[key].iloc[0].tolist():
+                yield pd.concat(held)
+                held = []
+            held.append(rows)
+    if held:
+        yield pd.concat(held)
+
+
+def _sum_parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Add up the parts of each key, from batches sorted by it."""
+    current, total = None, None
+    for batch in batches:
+        for *key, v in batch.itertuples(index=False, name=None):
+            if key == current:
+                total += v
+                continue
+            if current is not None:
+                yield pd.DataFrame([(*current, total)], columns=batch.columns)
+            current, total = key, np.array(v)
+    if current is not None:
+        yield pd.DataFrame([(*current, total)], columns=[SERIES, "split", "part", "v"])
 
 
 def window_statistics(
@@ -71,46 +87,56 @@ def window_statistics(
     pred_len: int,
     splits: Sequence[str] = ("train", "val"),
     block_rows: int = 8192,
+    outputs: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Summed statistics per (series, split) in long form (series, split, idx, value).
+    """Summed statistics per (series, split), in parts (series, split, part, v).
 
-    Layout of ``idx``: 0 count, 1 sum of y'y, then sum x (p), sum y (q),
-    X'X (p*p, row-major) and X'Y (p*q, row-major).
+    Laid end to end, the parts hold: count, sum of y'y, sum x (p), sum y (q),
+    the upper triangle of X'X and X'Y (p*q, row-major). ``outputs`` names the
+    channels to forecast (default: all).
     """
     ship_package(split_rows.sparkSession)
     rows = blocked_rows(split_rows.where(F.col("split").isin(*splits)), [SERIES, "split"], seq_len + pred_len, block_rows,
                         [F.col(ch).cast("double").alias(ch) for ch in channels])
-    out_schema = T.StructType([T.StructField(SERIES, T.StringType()), T.StructField("split", T.StringType()),
-                               T.StructField("v", T.ArrayType(T.DoubleType()))])
-
-    def per_block(pdf: pd.DataFrame) -> pd.DataFrame:
-        _, x, y = _windows(pdf, channels, seq_len, pred_len, block_rows)
-        ok = ~(np.isnan(x).any(axis=1) | np.isnan(y).any(axis=1))
-        x, y = x[ok], y[ok]
-        if len(x) == 0:
-            # No complete window in this block: report a zero count so the
-            # series still appears.
-            v = np.zeros(2)
-            return pd.DataFrame({SERIES: [pdf[SERIES].iloc[0]], "split": [pdf["split"].iloc[0]], "v": [v]})
-        v = np.concatenate([[float(len(x)), float((y * y).sum())], x.sum(0), y.sum(0), (x.T @ x).ravel(), (x.T @ y).ravel()])
-        return pd.DataFrame({SERIES: [pdf[SERIES].iloc[0]], "split": [pdf["split"].iloc[0]], "v": [v]})
-
-    stats = rows.groupBy(SERIES, "split", "_blk").applyInPandas(per_block, out_schema)
-    return (
-        stats.select(SERIES, "split", F.posexplode("v").alias("idx", "value"))
-        .groupBy(SERIES, "split", "idx")
-        .agg(F.sum("value").alias("value"))
-    )
+    chosen = [list(channels).index(c) for c in outputs or channels]
+    p, q = seq_len * len(channels), pred_len * len(chosen)
+    upper = np.triu_indices(p)
+
+    def of_series(blocks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, total = None, None
+
+        def parts() -> Iterator[pd.DataFrame]:
+            count, yy, sx, sy, xx, xy = total
+            v = np.concatenate([[count, yy], sx, sy, xx[upper], xy.ravel()])
+            for part, start in enumerate(range(0, len(v) if count else 1, PART_VALUES)):
+                yield pd.DataFrame([(*current, part, v[start:start + PART_VALUES])], columns=[SERIES, "split", "part", "v"])
+
+        for block in _in_groups(blocks, BLOCK):
+            key = (block[SERIES].iloc[0], block["split"].iloc[0])
+            if key != current:
+                if current is not None:
+                    yield from parts()
+                current, total = key, [0.0, 0.0, np.zeros(p), np.zeros(q), np.zeros((p, p)), np.zeros((p, q))]
+            windows = windows_of_block(block, channels, seq_len, pred_len, block_rows)
+            x, y = windows.x.reshape(-1, p), windows.y[:, :, chosen].reshape(-1, q)
+            complete = ~(np.isnan(x).any(axis=1) | np.isnan(y).any(axis=1))
+            x, y = x[complete], y[complete]
+            for k, more in enumerate((len(x), (y * y).sum(), x.sum(axis=0), y.sum(axis=0), x.T @ x, x.T @ y)):
+                total[k] += more
+        if current is not None:
+            yield from parts()
+
+    partial = rows.repartition(*BLOCK).sortWithinPartitions(*BLOCK).mapInPandas(of_series, STATISTICS_SCHEMA)
+    part = [SERIES, "split", "part"]
+    return partial.repartition(*part).sortWithinPartitions(*part).mapInPandas(_sum_parts, STATISTICS_SCHEMA)
 
 
 def _unpack(values: np.ndarray, p: int, q: int):
-    n, yy = values[0], values[1]
-    o = 2
-    sx = values[o:o + p]; o += p
-    sy = values[o:o + q]; o += q
-    sxx = values[o:o + p * p].reshape(p, p); o += p * p
-    sxy = values[o:o + p * q].reshape(p, q)
-    return n, yy, sx, sy, sxx, sxy
+    count, yy, rest = values[0], values[1], values[2:]
+    sx, sy, half, xy = np.split(rest, np.cumsum([p, q, p * (p + 1) // 2]))
+    xx = np.zeros((p, p))
+    xx[np.triu_indices(p)] = half
+    return count, yy, sx, sy, xx + np.triu(xx, 1).T, xy.reshape(p, q)
 
 
 def _sse(w, b, n, yy, sx, sy, sxx, sxy) -> float:
@@ -127,28 +153,28 @@ def fit_models(
     pred_len: int,
     lambdas: Sequence[float] = (1.0,),
     penalty_per: str = "element",
+    n_outputs: int | None = None,
 ) -> DataFrame:
     """Solve the ridge problem per series for each penalty.
 
     ``penalty_per`` fixes what the mean in the objective runs over:
     ``'window'`` (mean over windows of the summed squared error of a window)
-    or ``'element'`` (mean over every predicted value).
+    or ``'element'`` (mean over every predicted value). ``n_outputs`` is the
+    number of forecast channels (default: all).
     """
     ship_package(stats.sparkSession)
-    c = len(channels)
-    p, q = seq_len * c, pred_len * c
-    size = 2 + p + q + p * p + p * q
+    p, q = seq_len * len(channels), pred_len * (n_outputs or len(channels))
     lams = [float(x) for x in lambdas]
 
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
         series = pdf[SERIES].iloc[0]
         by_split = {}
-        for split, part in pdf.groupby("split"):
-            v = np.zeros(size)
-            v[part["idx"].to_numpy()] = part["value"].to_numpy()
-            by_split[split] = _unpack(v, p, q)
+        for split, parts in pdf.sort_values("part").groupby("split"):
+            v = np.concatenate(parts["v"].to_numpy())
+            if v[0] > 0:
+                by_split[split] = _unpack(v, p, q)
         out = []
-        if "train" not in by_split or by_split["train"][0] < 1:
+        if "train" not in by_split:
             rows = [(series, lam, 0, None, None, p, q, None, None) for lam in lams]
             return pd.DataFrame(rows, columns=[f.name for f in MODEL_SCHEMA.fields])
         n, yy, sx, sy, sxx, sxy = by_split["train"]
@@ -161,7 +187,7 @@ def fit_models(
             b = my - w.T @ mx
             train_mse = _sse(w, b, n, yy, sx, sy, sxx, sxy) / (n * q)
             val_mse = None
-            if "val" in by_split and by_split["val"][0] > 0:
+            if "val" in by_split:
                 vn, vyy, vsx, vsy, vsxx, vsxy = by_split["val"]
                 val_mse = _sse(w, b, vn, vyy, vsx, vsy, vsxx, vsxy) / (vn * q)
             out.append((series, lam, int(n), train_mse, val_mse, p, q, w.ravel().tolist(), b.tolist()))
@@ -178,6 +204,18 @@ def choose_models(models: DataFrame) -> DataFrame:
     return models.join(ranked.select(SERIES, F.col("_best.lambda").alias("lambda")), [SERIES, "lambda"], "left_semi")
 
 
+def ridge_forecast(windows: Windows, model: pd.Series) -> np.ndarray:
+    """The model's future rows for each window; NaN where an input is missing or nothing could be fitted."""
+    n, steps = len(windows.x), windows.y.shape[1]
+    w = model["w"]
+    if w is None:
+        return np.full((n, steps, model["n_outputs"] // steps), np.nan)
+    x = windows.x.reshape(n, -1)
+    forecast = x @ np.asarray(w, "float64").reshape(x.shape[1], -1) + np.asarray(model["b"], "float64")
+    forecast[np.isnan(x).any(axis=1)] = np.nan
+    return forecast.reshape(n, steps, -1)
+
+
 def score_windows(
     split_rows: DataFrame,
     models: DataFrame,
@@ -189,64 +227,23 @@ def score_windows(
     block_rows: int = 8192,
 ) -> DataFrame:
     """Forecast every window of ``split``: one row per (series, window, step,
-    channel) with ``pred`` (NULL when x holds a NULL) and ``actual``.
-
-    Rows are cogrouped per (series, block) with the series' model, which is
-    copied once per block, never per window.
-    """
-    ship_package(split_rows.sparkSession)
-    c = len(channels)
-    rows = blocked_rows(split_rows.where(F.col("split") == split), [SERIES, "split"], seq_len + pred_len, block_rows,
-                        [F.col(ch).cast("double").alias(ch) for ch in channels])
-    blocks = rows.select(F.col(SERIES).alias("_series"), F.col("split").alias("_split"), F.col("_blk").alias("_block")).distinct()
-    block_models = blocks.join(models.select(F.col(SERIES).alias("_series"), "w", "b"), "_series", "inner").select(
-        F.col("_series").alias(SERIES), F.col("_split").alias("split"), F.col("_block").alias("_blk"), "w", "b"
-    )
-    out_schema = T.StructType(
-        [
-            T.StructField(SERIES, T.StringType()),
-            T.StructField("window_id", T.LongType()),
-            T.StructField("step", T.IntegerType()),
-            T.StructField("channel", T.IntegerType()),
-            T.StructField("pred", T.DoubleType()),
-            T.StructField("actual", T.DoubleType()),
-        ]
-    )
-
-    def per_block(pdf: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
-        if pdf.empty or model.empty:
-            return pd.DataFrame(columns=[f.name for f in out_schema.fields])
-        starts, x, y = _windows(pdf, channels, seq_len, pred_len, block_rows)
-        if len(starts) == 0:
-            return pd.DataFrame(columns=[f.name for f in out_schema.fields])
-        if model["w"].iloc[0] is None:
-            pred = np.full(y.shape, np.nan)
-        else:
-            w = np.asarray(model["w"].iloc[0], dtype="float64").reshape(seq_len * c, pred_len * c)
-            b = np.asarray(model["b"].iloc[0], dtype="float64")
-            pred = x @ w + b
-        pred[np.isnan(x).any(axis=1)] = np.nan
-        n = len(starts)
-        steps = np.tile(np.repeat(np.arange(1, pred_len + 1), c), n)
-        chans = np.tile(np.arange(c), n * pred_len)
-        frame = pd.DataFrame(
-            {
-                SERIES: pdf[SERIES].iloc[0],
-                "window_id": np.repeat(starts.astype("int64"), pred_len * c),
-                "step": steps.astype("int32"),
-                "channel": chans.astype("int32"),
-                "pred": pred.ravel(),
-                "actual": y.ravel(),
-            }
-        )
-        return frame
-
-    scored = rows.groupBy(SERIES, "split", "_blk").cogroup(block_models.groupBy(SERIES, "split", "_blk")).applyInPandas(
-        per_block, out_schema
-    )
-    return scored.withColumns(
-        {k: F.when(F.isnan(k), F.lit(None).cast("double")).otherwise(F.col(k)) for k in ("pred", "actual")}
-    )
+    channel) with ``pred`` (NULL when x holds a NULL) and ``actual``."""
+
+    def score(windows: Windows, model: pd.Series) -> pd.DataFrame:
+        n, steps, width = windows.y.shape
+        return pd.DataFrame({
+            SERIES: windows.series_id,
+            "window_id": np.repeat(windows.start, steps * width),
+            "step": np.tile(np.repeat(np.arange(1, steps + 1), width), n),
+            "channel": np.tile(np.arange(width), n * steps),
+            "pred": ridge_forecast(windows, model).ravel(),
+            "actual": windows.y.ravel(),
+        })
+
+    scored = over_windows(split_rows, channels, seq_len, pred_len, score,
+                          f"{SERIES} string, window_id long, step int, channel int, pred double, actual double",
+                          split, models.select(SERIES, "n_outputs", "w", "b"), block_rows=block_rows)
+    return scored.withColumns({k: F.nullif(F.col(k), F.lit(float("nan"))) for k in ("pred", "actual")})
 
 
 def predict_windows(windows: DataFrame, models: DataFrame, pred_len: int, n_channels: int) -> DataFrame:

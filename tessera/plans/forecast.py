@@ -13,7 +13,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tessera.functions import calendar as cal
 from tessera.functions.scalars import finite
@@ -236,20 +235,42 @@ def decoder_input(windows: DataFrame, label_len: int = 48, pred_len: int = 24, p
     return windows.select(SERIES, "split", "window_id", dec.alias("dec"), label.alias("label"))
 
 
-def window_batches(windows: DataFrame, batch_size: int = 32, seed: int = 0) -> DataFrame:
-    """Batch ids per (series, split): test windows in window order, train and
-    validation windows in an order shuffled by ``seed``; the last partial
-    batch of each split is dropped."""
+def _batch_places(windows: DataFrame, batch_size: int, seed: int) -> DataFrame:
+    """The position ``_p`` of each batched window in the order of its series and split."""
     shuffled = F.col("split").isin("train", "val")
     order = F.when(shuffled, F.xxhash64(F.lit(seed), SERIES, "split", "window_id")).otherwise(F.col("window_id"))
     keyed = windows.select(SERIES, "split", "window_id").withColumn("_o", order)
     ranked = row_positions(keyed, [SERIES, "split"], ["_o", "window_id"], "_p", "_n")
     full = F.floor(F.col("_n") / F.lit(batch_size)) * F.lit(batch_size)
     return ranked.where(F.col("_p") < full).select(
-        SERIES, "split", "window_id", F.floor(F.col("_p") / F.lit(batch_size)).cast("int").alias("batch_id")
+        SERIES, "split", "window_id", F.floor(F.col("_p") / F.lit(batch_size)).cast("int").alias("batch_id"), "_p"
     )
 
 
+def window_batches(windows: DataFrame, batch_size: int = 32, seed: int = 0) -> DataFrame:
+    """Batch ids per (series, split): test windows in window order, train and
+    validation windows in an order shuffled by ``seed``; the last partial
+    batch of each split is dropped."""
+    return _batch_places(windows, batch_size, seed).drop("_p")
+
+
+def write_training_batches(windows: DataFrame, path: str, batch_size: int = 32, seed: int = 0) -> DataFrame:
+    """Write the batches of :func:`window_batches` with all that their windows hold, and read them back.
+
+    One row per series, split and batch: ``window_ids`` and, for every other
+    column of ``windows``, the list of the windows' values in the same order.
+    The files are partitioned by split and hold the batches in order, so a
+    trainer reads them as a stream. A batch is all that a task holds at once.
+    """
+    values = [c for c in windows.columns if c not in (SERIES, "split", "window_id")]
+    placed = windows.join(_batch_places(windows, batch_size, seed), [SERIES, "split", "window_id"])
+    batches = placed.groupBy(SERIES, "split", "batch_id").agg(F.array_sort(F.collect_list(F.struct("_p", "window_id", *values))).alias("w"))
+    filled = batches.select(SERIES, "split", "batch_id", F.col("w.window_id").alias("window_ids"), *(F.col(f"w.{c}").alias(c) for c in values))
+    order = ["split", SERIES, "batch_id"]
+    filled.repartitionByRange(*order).sortWithinPartitions(*order).write.partitionBy("split").parquet(path)
+    return windows.sparkSession.read.schema(filled.schema).parquet(path).select(filled.columns)
+
+
 def future_timestamps(series: DataFrame, horizon: int = 24) -> DataFrame:
     """The next ``horizon`` timestamps after each series' last timestamp, at
     the series' frequency."""
@@ -341,15 +362,3 @@ def metric_corr(pairs: DataFrame) -> DataFrame:
         F.try_divide(F.sum(F.col("a") * F.col("b")), F.sqrt(F.sum(F.col("a") * F.col("a") * F.col("b") * F.col("b")))).alias("score")
     )
     return score.groupBy(SERIES, "step").agg(F.avg("score").alias("corr"))
-
-
-FORECAST_SCHEMA = T.StructType(
-    [
-        T.StructField(SERIES, T.StringType()),
-        T.StructField("window_id", T.LongType()),
-        T.StructField("step", T.IntegerType()),
-        T.StructField("channel", T.IntegerType()),
-        T.StructField("pred", T.DoubleType()),
-        T.StructField("actual", T.DoubleType()),
-    ]
-)

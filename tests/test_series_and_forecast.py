@@ -87,14 +87,15 @@ def test_zero_actual_nulls_percentage_errors(spark):
     assert m["mape"] is None and m["mspe"] is None and m["mae"] == 1.0
 
 
-def test_ridge_matches_closed_form(spark):
+@pytest.mark.parametrize("penalty_per", ["window", "element"])
+def test_ridge_matches_closed_form(spark, penalty_per):
     channels = ["a", "b"]
     L, H = 5, 2
     base = _series_frame(spark, {"s-h1": 400, "s-h2": 150}, channels=tuple(channels), hole_every=37)
     series = FC.index_series(base)
     rows, _ = FC.train_scaled_splits(series, L, channels)
     stats = ridge.window_statistics(rows, channels, L, H, ("train", "val"), block_rows=64)
-    models = ridge.fit_models(stats, channels, L, H, (0.5,)).collect()
+    models = ridge.fit_models(stats, channels, L, H, (0.5,), penalty_per).collect()
     pdf = rows.where("split = 'train'").toPandas()
     for m in models:
         part = pdf[pdf.series_id == m["series_id"]].sort_values("i")
@@ -108,7 +109,8 @@ def test_ridge_matches_closed_form(spark):
         X, Y = np.array(xs), np.array(ys)
         assert m["n_train_windows"] == len(X)
         Xc, Yc = X - X.mean(0), Y - Y.mean(0)
-        W = np.linalg.solve(Xc.T @ Xc + 0.5 * len(X) * Y.shape[1] * np.eye(X.shape[1]), Xc.T @ Yc)
+        penalty = 0.5 * len(X) * (Y.shape[1] if penalty_per == "element" else 1)
+        W = np.linalg.solve(Xc.T @ Xc + penalty * np.eye(X.shape[1]), Xc.T @ Yc)
         b = Y.mean(0) - W.T @ X.mean(0)
         assert np.allclose(np.array(m["w"]).reshape(W.shape), W, atol=1e-8)
         assert m["train_mse"] == pytest.approx(float(((X @ W + b - Y) ** 2).mean()), rel=1e-8)
