@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.staging import attach_groups, read_table, staged
 from tessera.session import new_work_path
+from tessera.sources.sinks import path_exists
 
 #: Deleted before texts are compared: space, tab, line feed, vertical tab,
 #: form feed, carriage return.
@@ -36,13 +37,27 @@ FROM t WINDOW w AS (PARTITION BY text_sha256 ORDER BY n DESC, doc_id)
 
 
 class DigestIndex:
-    """A table of text digests, each with the id of the row that stays for it."""
+    """A table of text digests, each with the id of the row that stays for it.
 
-    def __init__(self, spark: SparkSession, table: str, path: str, buckets: int = 64):
-        self.spark, self.table, self.path, self.buckets = spark, table, path, buckets
+    The files under ``path`` are the index; ``table`` is only the name by which
+    a session knows them. Where the catalog lacks the name, as after a restart
+    with Spark's default catalog, it is given to the files again. ``buckets``
+    counts for a new index only; an old one keeps its own number.
+    """
 
-    def rows(self) -> DataFrame | None:
-        return self.spark.table(self.table) if self.spark.catalog.tableExists(self.table) else None
+    def __init__(self, spark: SparkSession, table: str, path: str, buckets: int = 64):
+        self.spark, self.table, self.path = spark, table, path
+        layout = f"{path}/_layout"  # hidden from readers of the index
+        if not path_exists(spark, f"{layout}/_SUCCESS"):
+            spark.createDataFrame([(buckets,)], "buckets int").coalesce(1).write.mode("overwrite").parquet(layout)
+        self.buckets = spark.read.parquet(layout).first()["buckets"]
+        if not spark.catalog.tableExists(table):
+            spark.sql(
+                f"CREATE TABLE {table} (text_sha256 STRING, keep_id BIGINT) USING parquet CLUSTERED BY (text_sha256) "
+                f"SORTED BY (text_sha256) INTO {self.buckets} BUCKETS LOCATION '{path}'")
+
+    def rows(self) -> DataFrame:
+        return self.spark.table(self.table)
 
     def add(self, batch: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
         """Deduplicate a batch against the index and within itself, then append its new texts.
@@ -53,7 +68,7 @@ class DigestIndex:
         characters stays, then the smallest id; a null id stays only where no
         copy has one. A text that the index holds already keeps its old owner.
         Null texts count as empty. Rows that repeat an id and a text are all
-        marked alike.
+        marked alike. Ids are integers.
         """
         text = F.coalesce(text_col, F.lit(""))
         digests = staged(
@@ -66,13 +81,11 @@ class DigestIndex:
         )
         best = F.min(F.struct(-F.col("n"), F.col("id").isNull(), F.col("id").alias("id")))
         groups = digests.groupBy("text_sha256").agg(best["id"].alias("owner"), F.count(F.lit(1)).alias("group_size"))
-        known = self.rows()
-        fresh = groups if known is None else groups.join(known.hint("merge"), "text_sha256", "left_anti")
+        fresh = groups.join(self.rows().hint("merge"), "text_sha256", "left_anti")
         (
-            fresh.select("text_sha256", F.col("owner").alias("keep_id"))
+            fresh.select("text_sha256", F.col("owner").cast("long").alias("keep_id"))
             .repartition(self.buckets, "text_sha256")
-            .write.mode("append").bucketBy(self.buckets, "text_sha256").sortBy("text_sha256")
-            .option("path", self.path).saveAsTable(self.table)
+            .write.mode("append").bucketBy(self.buckets, "text_sha256").sortBy("text_sha256").saveAsTable(self.table)
         )
         sizes = digests.groupBy("text_sha256").agg(F.count(F.lit(1)).alias("group_size"))
         owners = staged(sizes.join(self.rows().hint("merge"), "text_sha256"), "text-owners")

@@ -35,8 +35,9 @@ LABELLERS = {
 #: Hashed features that mark insults come in pairs, a word and its stem.
 INSULTS = {"insult": 2, "insults": 4}
 VOTES = (*LABELLERS, *INSULTS)
-#: Fewer words say little about the shape of a text.
-MIN_SHAPE_WORDS = 10
+#: Fewer words say little about the shape of a text. Its symbols are measured
+#: all the same, as if so many clean characters stood beside them.
+MIN_SHAPE_WORDS, CLEAN_BYTES = 10, 60
 
 NOISE = [*b"!#$%&*+/<=>@\\^_`{|}~"]
 SIGN = np.array([not (b >= 128 or chr(b).isalnum() or chr(b).isspace()) for b in range(256)])
@@ -45,10 +46,10 @@ SIGN = np.array([not (b >= 128 or chr(b).isalnum() or chr(b).isspace()) for b in
 def shape(text: str, words: np.ndarray) -> dict[str, float]:
     """Measures of a text from 0 to 1 that are near 0 in prose; ``words`` has a hash of each word."""
     n = len(words)
-    if n < MIN_SHAPE_WORDS:
-        return dict.fromkeys(LABELLERS, 0.0)
     data = np.frombuffer(f" {text} ".encode(), np.uint8)
     count = np.bincount(data, minlength=256)
+    if n < MIN_SHAPE_WORDS:
+        return dict.fromkeys(LABELLERS, 0.0) | {"symbols": float(count[NOISE].sum() / (len(data) + CLEAN_BYTES))}
     upper, lower = count[65:91].sum(), count[97:123].sum()
     signs = np.flatnonzero(SIGN[data])
     before, here, after = data[signs - 1], data[signs], data[signs + 1]
@@ -106,8 +107,9 @@ def _as_features(hashes: np.ndarray) -> np.ndarray:
 def read_features(text: str | None) -> tuple[np.ndarray, dict[str, float]]:
     """The hashed features of a text, with repeats, and its measures.
 
-    Features are the text's words, their first letters, and the measures in
-    steps of a tenth.
+    Features are the text's words, their first letters, the tenth in which each
+    measure lies and all that it passes, so that a text worse than all known
+    ones has their features too.
     """
     text = text or ""
     data = text.lower().encode().translate(WORD_BYTES)
@@ -121,7 +123,9 @@ def read_features(text: str | None) -> tuple[np.ndarray, dict[str, float]]:
     words, stems = map(np.concatenate, zip(*hashed))
     measures = shape(text, words)
     high = np.array([
-        xxhash.xxh32_intdigest(f"{name} {int(value * 10)}") % FEATURES for name, value in measures.items() if value >= 0.1
+        xxhash.xxh32_intdigest(feature) % FEATURES
+        for name, value in measures.items() if value >= 0.1
+        for feature in (f"{name} {int(value * 10)}", *(f"{name} from {tenth}" for tenth in range(1, int(value * 10) + 1)))
     ], np.int32)
     return np.concatenate([_as_features(words), _as_features(stems + np.uint64(1)), high]), measures
 

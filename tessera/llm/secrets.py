@@ -118,7 +118,7 @@ def random_parts(run: str, allowed: re.Pattern) -> list[tuple[int, int]]:
 def find_secrets(text: str, allowed: re.Pattern) -> list[tuple[str, int, int]]:
     """Kind, start and end (exclusive, in characters) of all secrets, by start and then kind.
 
-    Entropy adds spans where no pattern matched; it never changes the others.
+    Entropy adds spans in what the patterns leave; it never changes the others.
     """
     found = [
         (m.start(), rank, m.end())
@@ -126,12 +126,14 @@ def find_secrets(text: str, allowed: re.Pattern) -> list[tuple[str, int, int]]:
         for m in pattern.finditer(text)
         if m.end(group) - m.start(group) >= least
     ]
-    known = list(found)
-    for m in CANDIDATE.finditer(text):
-        for start, end in random_parts(m.group(), allowed):
-            a, b = m.start() + start, m.start() + end
-            if all(b <= s or e <= a for s, _, e in known):
-                found.append((a, len(PATTERNS), b))
+    rest, done = [], 0
+    for start, _, end in sorted(found):
+        if end > done:
+            start = max(start, done)
+            rest += [text[done:start], " " * (end - start)]
+            done = end
+    for m in CANDIDATE.finditer("".join(rest) + text[done:]):
+        found += [(m.start() + start, len(PATTERNS), m.start() + end) for start, end in random_parts(m.group(), allowed)]
     return [(KINDS[rank], start, end) for start, rank, end in sorted(found)]
 
 
