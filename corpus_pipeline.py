@@ -21,13 +21,21 @@ from tessera.llm.staging import read_table, staged
 ROW = "corpus_row"
 
 
+#: Marks the column in the schema, which Parquet keeps, as another one may have its name.
+IS_NUMBER = {"numbers_rows": True}
+
+
 def _numbered(docs: DataFrame) -> DataFrame:
-    """The documents with a unique number each, in the order of their ids; rows without an id come last."""
-    if ROW in docs.columns:
+    """The documents with a unique number each, in the order of their ids; rows without an id come last.
+
+    A column of that name that the documents bring along is replaced.
+    """
+    if ROW in docs.columns and docs.schema[ROW].metadata == IS_NUMBER:
         return docs
     order = [F.col("doc_id").asc_nulls_last(), F.col(ROW)]
     by_id = docs.withColumn(ROW, F.monotonically_increasing_id()).repartitionByRange(*order).sortWithinPartitions(*order)
-    return staged(by_id.withColumn(ROW, F.monotonically_increasing_id()), "numbered-documents")
+    number = F.monotonically_increasing_id().alias(ROW, metadata=IS_NUMBER)
+    return staged(by_id.drop(ROW).select("*", number), "numbered-documents")
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
