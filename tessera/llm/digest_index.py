@@ -49,7 +49,7 @@ class DigestIndex:
         self.spark, self.table, self.path = spark, table, path
         layout = f"{path}/_layout"  # hidden from readers of the index
         if not path_exists(spark, f"{layout}/_SUCCESS"):
-            spark.createDataFrame([(buckets,)], "buckets int").coalesce(1).write.mode("overwrite").parquet(layout)
+            spark.range(1).select(F.lit(buckets).alias("buckets")).write.mode("overwrite").parquet(layout)
         self.buckets = spark.read.parquet(layout).first()["buckets"]
         if not spark.catalog.tableExists(table):
             spark.sql(
