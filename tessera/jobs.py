@@ -655,6 +655,13 @@ def caller_model_backtest(spark: SparkSession, root: str) -> DataFrame:
     return compare_forecasters(rows, models, CH, SEQ_LEN, PRED_LEN, FC.series_mark(F.col(FC.TS)), LABEL_LEN)
 
 
+def wide_market_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """The trading of all stocks in every test window, forecast from all stocks."""
+    from tessera.plans.wide_forecast import market_forecast
+
+    return market_forecast(spark, *_inputs(spark, root, "market_index", "prices"), new_work_path(spark, "market-forecast"))
+
+
 def target_forecast(spark: SparkSession, root: str) -> DataFrame:
     """The oil temperature of every test window, forecast from all channels."""
     from tessera.plans.experiment import run_target_forecast

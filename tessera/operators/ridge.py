@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 
 from tessera.operators.backtest import BLOCK, Windows, over_windows, windows_of_block
 from tessera.operators.series import blocked_rows
+from tessera.operators.vectors import parts, sum_parts
 from tessera.session import ship_package
 
 SERIES = "series_id"
@@ -47,8 +48,6 @@ MODEL_SCHEMA = T.StructType(
 )
 
 
-#: Numbers of a series' statistics that travel in one row.
-PART_VALUES = 1 << 15
 STATISTICS_SCHEMA = f"{SERIES} string, split string, part int, v array<double>"
 
 
@@ -65,21 +64,6 @@ def _in_groups(batches: Iterator[pd.DataFrame], key: list[str]) -> Iterator[pd.D
         yield pd.concat(held)
 
 
-def _sum_parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Add up the parts of each key, from batches sorted by it."""
-    current, total = None, None
-    for batch in batches:
-        for *key, v in batch.itertuples(index=False, name=None):
-            if key == current:
-                total += v
-                continue
-            if current is not None:
-                yield pd.DataFrame([(*current, total)], columns=batch.columns)
-            current, total = key, np.array(v)
-    if current is not None:
-        yield pd.DataFrame([(*current, total)], columns=[SERIES, "split", "part", "v"])
-
-
 def window_statistics(
     split_rows: DataFrame,
     channels: Sequence[str],
@@ -105,17 +89,16 @@ def window_statistics(
     def of_series(blocks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current, total = None, None
 
-        def parts() -> Iterator[pd.DataFrame]:
+        def added_up() -> Iterator[pd.DataFrame]:
             count, yy, sx, sy, xx, xy = total
-            v = np.concatenate([[count, yy], sx, sy, xx[upper], xy.ravel()])
-            for part, start in enumerate(range(0, len(v) if count else 1, PART_VALUES)):
-                yield pd.DataFrame([(*current, part, v[start:start + PART_VALUES])], columns=[SERIES, "split", "part", "v"])
+            for part, v in parts(np.concatenate([[count, yy], sx, sy, xx[upper], xy.ravel()])):
+                yield pd.DataFrame([(*current, part, v)], columns=[SERIES, "split", "part", "v"])
 
         for block in _in_groups(blocks, BLOCK):
             key = (block[SERIES].iloc[0], block["split"].iloc[0])
             if key != current:
                 if current is not None:
-                    yield from parts()
+                    yield from added_up()
                 current, total = key, [0.0, 0.0, np.zeros(p), np.zeros(q), np.zeros((p, p)), np.zeros((p, q))]
             windows = windows_of_block(block, channels, seq_len, pred_len, block_rows)
             x, y = windows.x.reshape(-1, p), windows.y[:, :, chosen].reshape(-1, q)
@@ -124,11 +107,10 @@ def window_statistics(
             for k, more in enumerate((len(x), (y * y).sum(), x.sum(axis=0), y.sum(axis=0), x.T @ x, x.T @ y)):
                 total[k] += more
         if current is not None:
-            yield from parts()
+            yield from added_up()
 
     partial = rows.repartition(*BLOCK).sortWithinPartitions(*BLOCK).mapInPandas(of_series, STATISTICS_SCHEMA)
-    part = [SERIES, "split", "part"]
-    return partial.repartition(*part).sortWithinPartitions(*part).mapInPandas(_sum_parts, STATISTICS_SCHEMA)
+    return sum_parts(partial, [SERIES, "split", "part"])
 
 
 def _unpack(values: np.ndarray, p: int, q: int):
