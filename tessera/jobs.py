@@ -337,16 +337,10 @@ def incremental_write_set(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reuse_stored_ranks(spark: SparkSession, root: str) -> DataFrame:
-    """Bars of restated symbols before the upload date with the ranks a full
-    run stored for them (floored ranks, four-decimal percentages)."""
-    mi, li, pr = _market(spark, root)
-    stored = FE.ranked_bars(mi, li, pr).select(
-        "trade_date", S.stored_symbol("symbol").alias("symbol"),
-        S.floor_to_integer("cap_rank", T.IntegerType()).alias("cap_rank"),
-        F.col("cap_rank_pct").cast("decimal(9,4)").alias("cap_rank_pct"),
-        S.floor_to_integer("value_rank", T.IntegerType()).alias("value_rank"),
-        F.col("value_rank_pct").cast("decimal(9,4)").alias("value_rank_pct"),
-    )
+    """Bars of restated symbols before the upload date with the ranks that the
+    feature table holds for them (floored ranks, four-decimal percentages)."""
+    li, pr = _inputs(spark, root, "listings", "prices")
+    stored = _stored_features(spark, root, ["trade_date", "symbol", *FE.RANK_COLUMNS])
     restated = RF.restate_symbols(li, UPLOAD_DATE - dt.timedelta(days=1))
     bars = M.distinct_prices(pr).join(restated.select("symbol"), "symbol", "left_semi").where(F.col("trade_date") < F.lit(UPLOAD_DATE))
     return RF.reuse_stored_ranks(bars, stored).select("trade_date", "symbol", *PRICE_NAMES[2:], *FE.RANK_COLUMNS)
