@@ -65,10 +65,21 @@ def utc_wall_clock(c: ColumnLike) -> Column:
     Independent of the session time zone. A value that already has no zone
     is returned as it is.
     """
-    passed = F.make_dt_interval(secs=(F.unix_micros(col(c)).cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)"))
+    return clock_time(F.unix_micros(col(c)))
+
+
+def clock_time(micros: ColumnLike) -> Column:
+    """The time without zone that lies so many microseconds after 1970 began."""
+    passed = F.make_dt_interval(secs=(col(micros).cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)"))
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + passed
 
 
+def clock_micros(c: ColumnLike) -> Column:
+    """The microseconds from the start of 1970 to a time without zone."""
+    seconds = F.unix_date(col(c).cast("date")).cast("bigint") * 86_400 + F.hour(col(c)) * 3_600 + F.minute(col(c)) * 60
+    return seconds * 1_000_000 + (F.date_part(F.lit("SECOND"), col(c)) * 1_000_000).cast("bigint")
+
+
 def stored_symbol(c: ColumnLike) -> Column:
     """Raw six-character code to its stored form, ``'A'`` + code."""
     return F.concat(F.lit("A"), col(c))

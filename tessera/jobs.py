@@ -31,6 +31,8 @@ from tessera.plans import refresh as RF
 from tessera.plans import revisions as RV
 from tessera.plans import statements as SM
 from tessera.plans import strategy as ST
+from tessera.plans.peers import return_peers as closest_peers
+from tessera.plans.series_repair import write_repaired_series
 from tessera.session import new_work_path
 from tessera.sources import sinks
 from tessera.sources import tables as TB
@@ -205,6 +207,12 @@ def flow_ratio_features(spark: SparkSession, root: str) -> DataFrame:
     return _features(spark, root, cols, totals=True)
 
 
+def return_peers(spark: SparkSession, root: str) -> DataFrame:
+    """The ten stocks whose excess returns move most like each stock's own."""
+    returns = _features(spark, root, ["excess_return"])
+    return closest_peers(returns, "excess_return", new_work_path(spark, "return-series"))
+
+
 def _indicator_panel(spark, root):
     mi, li, pr = _market(spark, root)
     narrow = M.adjusted_panel(mi, li, pr).select("trade_date", "symbol", "adj_close")
@@ -262,15 +270,15 @@ def split_by_date(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- feature table
 
 def create_feature_table(spark: SparkSession, root: str) -> DataFrame:
-    """Create the typed feature table (if absent) and describe it."""
+    """Create the typed feature table, store the adjusted panel in it, and describe each column with its number of values."""
     path = new_work_path(spark, "daily_features")
-    schema = FE.feature_table_schema(CONFIG)
-    sinks.create_table(spark, path, T.StructType(schema.fields + [T.StructField("trade_month", T.DateType())]),
-                       partition_by="trade_month")
-    stored = sinks.table_schema(spark, path)
-    rows = [(i + 1, f.name, f.dataType.simpleString(), bool(f.metadata.get("key")), bool(f.metadata.get("version")))
-            for i, f in enumerate(stored.fields)]
-    return spark.createDataFrame(rows, "position int, column_name string, data_type string, is_key boolean, is_version boolean")
+    sinks.versioned_insert(spark, adjusted_panel(spark, root), path, FE.feature_table_schema(CONFIG), RUN_TS)
+    columns = [
+        F.struct(F.lit(i + 1).alias("position"), F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("data_type"),
+                 F.lit(bool(f.metadata.get("key"))).alias("is_key"), F.lit(bool(f.metadata.get("version"))).alias("is_version"),
+                 F.count(f.name).alias("n_values"))
+        for i, f in enumerate(sinks.table_schema(spark, path).fields)]
+    return sinks.read_table(spark, path).agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
 
 
 def _stored_features(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
@@ -550,6 +558,11 @@ def meter_series_load(spark: SparkSession, root: str) -> DataFrame:
     return _series(spark, root).select(FC.SERIES, FC.TS, *CH)
 
 
+def meter_series_repair(spark: SparkSession, root: str) -> DataFrame:
+    """The cleaned series with gaps of up to three days closed, as a written table."""
+    return write_repaired_series(_clean(spark, root), new_work_path(spark, "repaired-series"))
+
+
 def feature_mode_select(spark: SparkSession, root: str) -> DataFrame:
     """The target column alone (mode S)."""
     return FC.select_features(_clean(spark, root, [FC.TARGET]), "S")

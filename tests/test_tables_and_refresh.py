@@ -147,3 +147,14 @@ def test_conform_to_schema_rules(spark):
                            T.StructField("text", T.LongType()), T.StructField("value", T.DoubleType())])
     out = conform_to_schema(src, target, ["key"]).collect()
     assert [tuple(r) for r in out] == [("", 2, None, None), ("k", -3, 12, None)]
+
+
+def test_feature_table_holds_the_panel(spark, data_dir):
+    from tessera import jobs
+
+    root = f"{data_dir}/sf0.001"
+    columns = {r["column_name"]: r for r in jobs.create_feature_table(spark, root).collect()}
+    panel, prices = jobs.adjusted_panel(spark, root).selectExpr("count(*)", "count(adj_close)").first()
+    assert panel > 0 and all(r["n_values"] == panel for r in columns.values() if r["is_key"] or r["is_version"])
+    assert {c for c, r in columns.items() if r["is_key"]} == {"trade_date", "symbol"}
+    assert columns["macd"]["n_values"] == 0 and columns["adj_close"]["n_values"] == prices > 0
