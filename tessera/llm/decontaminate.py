@@ -1,7 +1,7 @@
 """Search for benchmark items inside documents.
 
 An item counts as leaked into a document that holds at least ``threshold`` of
-its distinct five-word shingles. The search keeps MinHash sketches of the
+its distinct five-word shingles; an item of fewer words is one shingle. The search keeps MinHash sketches of the
 items, which are short, and looks for their values among the shingle hashes of
 the documents, which may be long. Items are partitioned by size, and each size
 class has a sketch of more values than an item of that class may miss. So a
@@ -25,9 +25,11 @@ WITH w AS (
   SELECT 'd' AS side, doc_id AS id, list_filter(regexp_split_to_array(lower(text), '\s+'), lambda x: x <> '') AS words FROM documents
   UNION ALL
   SELECT 'b', item_id, list_filter(regexp_split_to_array(lower(text), '\s+'), lambda x: x <> '') FROM benchmark),
+k AS (SELECT DISTINCT least(5, len(words)) AS k FROM w WHERE side = 'b' AND len(words) > 0),
 s AS (
-  SELECT DISTINCT side, id, array_to_string(words[i:i + 4], ' ') AS shingle
-  FROM w, unnest(range(1, len(words) - 3)) AS r(i)),
+  SELECT DISTINCT side, id, array_to_string(words[i:i + k - 1], ' ') AS shingle
+  FROM w, k, unnest(range(1, len(words) - k + 2)) AS r(i)
+  WHERE side = 'd' OR k = least(5, len(words))),
 n AS (SELECT id, count(*) AS n FROM s WHERE side = 'b' GROUP BY id)
 SELECT d.id AS doc_id, b.id AS item_id, count(*) / any_value(n.n) AS containment
 FROM s d JOIN s b ON d.shingle = b.shingle AND d.side = 'd' AND b.side = 'b' JOIN n ON n.id = b.id
@@ -39,27 +41,41 @@ def _words(text_col: str):
     return F.filter(F.split(F.lower(F.coalesce(text_col, F.lit(""))), r"\s+"), lambda w: w != "")
 
 
-def _shingles(words, combine):
-    """One value per run of five words; texts with fewer words have none."""
-    starts = F.when(F.size(words) >= SHINGLE_WORDS, F.sequence(F.lit(0), F.size(words) - SHINGLE_WORDS))
-    return F.transform(starts, lambda i: combine(*(F.get(words, i + k) for k in range(SHINGLE_WORDS))))
+def _runs(words, combine, size: int):
+    """One value per run of so many words; texts with fewer words have none."""
+    starts = F.when(F.size(words) >= size, F.sequence(F.lit(0), F.size(words) - size)).otherwise(F.array().cast("array<int>"))
+    return F.transform(starts, lambda i: combine(*(F.get(words, i + k) for k in range(size))))
+
+
+def _joined(*words):
+    return F.concat_ws(" ", *words)
 
 
 def leaked_items(documents: DataFrame, items: DataFrame, threshold: float = 0.8, id_col: str = "doc_id",
                  item_col: str = "item_id", text_col: str = "text") -> DataFrame:
     """One row per document and item it holds: both ids and ``containment``.
 
-    Words are compared in lower case, split at white space. Items and
-    documents with fewer than five words have no shingle and never match, nor
-    do null texts. Rows that share an id are read as one text each, and rows
+    Words are compared in lower case, split at white space. Items with fewer
+    than five words match where their words stand in a row. Texts without
+    words never match, nor do null texts. Rows that share an id are read as one text each, and rows
     without an id never match.
     """
     item_shingles = staged(
         items.where(F.col(item_col).isNotNull()).select(F.col(item_col).alias("item"), _words(text_col).alias("words"))
-        .select("item", F.explode(_shingles(F.col("words"), lambda *w: F.concat_ws(" ", *w))).alias("shingle")).distinct(),
+        .where(F.size("words") > 0).select("item", F.explode(
+            F.when(F.size("words") < SHINGLE_WORDS, F.array(_joined("words"))).otherwise(_runs(F.col("words"), _joined, SHINGLE_WORDS))
+        ).alias("shingle")).distinct(),
         "item-shingles",
     )
-    of_item = F.collect_list(F.xxhash64(*(F.split("shingle", " ")[k] for k in range(SHINGLE_WORDS))))
+    sizes = [r["size"] for r in item_shingles.select(F.size(F.split("shingle", " ")).alias("size")).distinct().collect()]
+
+    def shingles(combine):
+        """The runs of a document's words that are as long as some item's shingles: five lengths at most."""
+        return F.explode(F.concat(F.array().cast("array<string>" if combine is _joined else "array<bigint>"),
+                                  *(_runs(F.col("words"), combine, size) for size in sizes)))
+
+    # A missing word leaves a hash as it is.
+    of_item = F.collect_list(F.xxhash64(*(F.get(F.split("shingle", " "), k) for k in range(SHINGLE_WORDS))))
     sized = item_shingles.groupBy("item").agg(F.array_sort(of_item).alias("hashes")).withColumn("n", F.size("hashes"))
     class_limit = F.pow(F.lit(2), F.ceil(F.log2("n")))
     sketch_size = (F.floor(class_limit * (1 - threshold) + 1e-9) + 1).cast("int")
@@ -69,13 +85,13 @@ def leaked_items(documents: DataFrame, items: DataFrame, threshold: float = 0.8,
 
     texts = documents.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     hashed = texts.select("id", _words("text").alias("words")).select(
-        "id", F.explode(_shingles(F.col("words"), F.xxhash64)).alias("hash"))
+        "id", shingles(F.xxhash64).alias("hash"))
     candidates = staged(
         hashed.join(sketches, "hash").groupBy("id").agg(F.collect_set("item").alias("items")), "leak-candidates"
     )
 
     suspect = texts.join(candidates, "id").select("id", "items", _words("text").alias("words")).select(
-        "id", "items", F.explode(_shingles(F.col("words"), lambda *w: F.concat_ws(" ", *w))).alias("shingle"))
+        "id", "items", shingles(_joined).alias("shingle"))
     held = (
         suspect.join(item_shingles, "shingle").where(F.array_contains("items", F.col("item")))
         .groupBy("id", "item").agg(F.countDistinct("shingle").alias("held"))

@@ -115,14 +115,14 @@ def fit(training: DataFrame, text_col: str, language_col: str, clusters: int = 4
 
     @F.pandas_udf("binary")
     def packed(column: pd.Series) -> pd.Series:
-        return pd.Series([np.minimum(count_vector(t), 65535).astype(np.uint16).tobytes() for t in column], dtype=object)
+        return pd.Series([count_vector(t).astype(np.uint32).tobytes() for t in column], dtype=object)
 
     share = F.create_map(*(F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, sample_per_language / n))))
     drawn = known.where(F.rand(seed=11) < F.element_at(share, F.col("language")))
     rows = drawn.select("language", packed("text").alias("counts")).toPandas()
     model = LanguageModel(idf.astype(np.float32), np.empty((0, DIMENSIONS), np.float32), [], np.empty(0))
     for language, group in rows.groupby("language"):
-        counts = np.array([np.frombuffer(c, np.uint16) for c in group["counts"]], np.float32)
+        counts = np.array([np.frombuffer(c, np.uint32) for c in group["counts"]], np.float32)
         vectors = model.vectors(counts)
         centroids, own = _cluster(vectors, clusters)
         near = (vectors * centroids[own]).sum(axis=1)

@@ -35,6 +35,18 @@ from tessera.session import ship_package
 
 #: White space to Python's split() but not to Unicode.
 SEPARATORS = re.compile(r"[\x1c-\x1f]")
+#: Letters and digits that Unicode added after version 16, which splits as this vocabulary does: to it they are other characters.
+LATER_CHARACTERS = """
+558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959 10EC5-10EC7
+10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF
+18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96
+1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD
+323B0-33479 3D000-3FC3F
+"""
+#: The capitals of Unicode 16 and 17, which Python's lower() may not know yet.
+NEW_CAPITALS = "1C89 A7CB-A7CC A7CE A7D2 A7D4 A7DA A7DC 10D50-10D65 16EA0-16EB8"
+#: A private-use character: neither letter nor digit.
+OTHER = "\ue000"
 #: Bytes of the texts whose distinct words are encoded together.
 BLOCK_BYTES = 4 << 20
 #: Symbols entered into the index at once.
@@ -58,6 +70,17 @@ def _byte_symbols() -> list[str]:
     return [chr(b) if b in shown else chr(next(hidden)) for b in range(256)]
 
 
+def _characters(ranges: str) -> re.Pattern:
+    """Matches the characters of space-separated hexadecimal code points and ranges."""
+    return re.compile("[" + "".join("-".join(chr(int(c, 16)) for c in r.split("-")) for r in ranges.split()) + "]")
+
+
+def _small_forms(capitals: str) -> dict[int, str]:
+    every = "".join(map(chr, (*range(0xD800), *range(0xE000, 0x20000))))
+    small = "".join(regex.findall(r"\p{Ll}", every))
+    return {ord(c): regex.search(c, small, regex.IGNORECASE)[0] for c in _characters(capitals).findall(every)}
+
+
 class SubwordVocabulary:
     """A byte-level vocabulary with word ends, lower case and dropped white space."""
 
@@ -77,7 +100,8 @@ class SubwordVocabulary:
         self.special_pattern = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
         self.token = {i: t for t, i in [*ids.items(), *self.special.items()]}
         pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
-        # The letters that Unicode 17 added count as letters here, but not yet in the tokenizers library.
+        self.new_capitals = _small_forms(NEW_CAPITALS)
+        self.later = _characters(LATER_CHARACTERS)
         self.piece = regex.compile(pattern.replace(r"\s", r"\p{White_Space}"))
 
     def pieces(self, word: str) -> list[str]:
@@ -85,7 +109,12 @@ class SubwordVocabulary:
         if word.isascii():
             return [word.lower()] if word.isalpha() else self.piece.findall(word.lower())
         # Letters are lowered one by one, so a final capital sigma has no special form.
-        return self.piece.findall(unicodedata.normalize("NFC", word).replace("Σ", "σ").lower())
+        text = unicodedata.normalize("NFC", word).replace("Σ", "σ").lower()
+        if text.isprintable():  # nothing that is new to Python
+            return self.piece.findall(text)
+        text = text.translate(self.new_capitals)
+        known = self.later.sub(OTHER, text)
+        return [text[slice(*found.span())] for found in self.piece.finditer(known)]
 
     def merge(self, words: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words, one after another, and where each word's begin.
