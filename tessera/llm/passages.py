@@ -3,32 +3,40 @@
 Texts are cut into units at line ends and sentence ends. The digests of all
 normalised units are grouped over the whole corpus, and each unit belongs to
 the document with the smallest id that holds it; every other occurrence is
-removed. Units of one or two words repeat by chance, so they are compared
-together with their neighbours, as runs of many words. What stays keeps its
-offsets in the original text.
+removed. Short units of frequent words repeat by chance. So a unit goes by
+itself only if, by the frequencies of its words in the corpus, chance does not
+explain its repeats; otherwise it is compared together with its neighbours, as
+runs of many words. What stays keeps its offsets in the original text.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from bisect import bisect_left, bisect_right
+from collections import Counter
 from collections.abc import Iterator
 from itertools import accumulate
 from typing import NamedTuple
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.staging import read_table, staged
+from tessera.llm.staging import attach_groups, read_table, staged
+from tessera.operators.vectors import parts as vector_parts
+from tessera.operators.vectors import sum_parts
 from tessera.session import ship_package
 
 #: After a line end, or after the last of the signs that end a sentence.
 UNIT_END = re.compile(r"(?<=\n)|(?<=[.!?。！？])(?![.!?。！？])")
-#: Shorter units repeat by chance and are compared in runs only.
-MIN_UNIT_WORDS = 3
+#: A repeat is no chance if fewer than one in so many such units would repeat by chance.
+CHANCE = 1000
+#: Words share cells of the frequency table by their hash; longer ones are counted in pieces.
+WORD_CELLS, PIECE_CHARACTERS = 1 << 20, 16
 #: So many characters count as a word at least, for text written without spaces.
 WORD_CHARACTERS = 8
 OUTPUT_ROWS = 50_000
@@ -39,9 +47,51 @@ class Unit(NamedTuple):
     end: int
     words: int
     digest: int
+    bits: float
 
 
-def units(text: str) -> Iterator[Unit]:
+class Rarity(NamedTuple):
+    """How unlikely words are: the bits of each cell, and those from which a unit in two documents is no chance."""
+
+    bits: np.ndarray
+    least: float
+
+    def of(self, words: list[str]) -> float:
+        """The bits of all words together, at most ``least``."""
+        total = 0.0
+        for word in words:
+            for start in range(0, len(word), PIECE_CHARACTERS):
+                total += self.bits[_cell(word[start:start + PIECE_CHARACTERS])]
+                if total >= self.least:
+                    return self.least
+        return float(total)
+
+
+def _cell(piece: str) -> int:
+    return xxhash.xxh32_intdigest(piece) % WORD_CELLS
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The task's number of words in each cell, as a vector in parts."""
+    total = np.zeros(WORD_CELLS)
+    for batch in batches:
+        for text in batch.column(0):
+            for word, n in Counter((text.as_py() or "").lower().split()).items():
+                for start in range(0, len(word), PIECE_CHARACTERS):
+                    total[_cell(word[start:start + PIECE_CHARACTERS])] += n
+    numbers, vectors = zip(*vector_parts(total))
+    yield pa.RecordBatch.from_arrays([pa.array(numbers, pa.int32()), pa.array(list(vectors))], ["part", "v"])
+
+
+def word_rarity(texts: DataFrame) -> Rarity:
+    """Learned from all words of the column ``text``."""
+    rows = sum_parts(texts.select("text").mapInArrow(_count_words, "part int, v array<double>"), ["part"]).collect()
+    counts = np.concatenate([np.zeros(WORD_CELLS) if not rows else np.array(r["v"]) for r in sorted(rows) or [None]])
+    total = max(1.0, counts.sum())
+    return Rarity(np.log2(total / np.maximum(counts, 1)).astype(np.float32), math.log2(total * CHANCE))
+
+
+def units(text: str, rarity: Rarity) -> Iterator[Unit]:
     """The units of a text in order; together they cover it.
 
     Case and white space do not matter to the digest. It has 64 bits: over
@@ -53,15 +103,14 @@ def units(text: str) -> Iterator[Unit]:
         words = piece.lower().split()
         joined = " ".join(words)
         size = max(len(words), len(joined) // WORD_CHARACTERS)
-        yield Unit(start, start + len(piece), size, xxhash.xxh64_intdigest(joined) - (1 << 63))
+        yield Unit(start, start + len(piece), size, xxhash.xxh64_intdigest(joined) - (1 << 63), rarity.of(words))
         start += len(piece)
 
 
-def compared(parts: list[Unit], min_words: int) -> Iterator[tuple[int, int, int]]:
-    """First unit, end (exclusive) and digest of each stretch of a text that is compared.
+def compared(parts: list[Unit], min_words: int, least_bits: float) -> Iterator[tuple[int, int, int, float]]:
+    """First unit, end (exclusive), digest and bits of each stretch of a text that is compared.
 
-    A unit with enough words is a stretch by itself. A shorter one is in two:
-    the shortest of ``min_words`` words that starts with it, and the shortest
+    Each unit is a stretch by itself. One that may repeat by chance is in two more: the shortest of ``min_words`` words that starts with it, and the shortest
     that ends with it. So whatever its neighbours, it is found in every
     repeated run of that many words.
     """
@@ -69,19 +118,19 @@ def compared(parts: list[Unit], min_words: int) -> Iterator[tuple[int, int, int]
     total = [0, *accumulate(parts[i].words for i in worded)]
     digests = b"".join(parts[i].digest.to_bytes(8, "big", signed=True) for i in worded)
     for k, i in enumerate(worded):
-        if parts[i].words >= MIN_UNIT_WORDS:
-            yield i, i + 1, parts[i].digest
+        yield i, i + 1, parts[i].digest, parts[i].bits
+        if parts[i].bits >= least_bits:
             continue
         ahead = k, bisect_left(total, total[k] + min_words)
         behind = bisect_right(total, total[k + 1] - min_words) - 1, k + 1
         for first, end in (ahead, behind):
             if first >= 0 and end < len(total):
-                yield worded[first], worded[end - 1] + 1, xxhash.xxh64_intdigest(digests[8 * first:8 * end], 1) - (1 << 63)
+                yield worded[first], worded[end - 1] + 1, xxhash.xxh64_intdigest(digests[8 * first:8 * end], 1) - (1 << 63), least_bits
 
 
-def _stretch_rows(min_words: int):
-    """Per document and distinct stretch: digest, id, and whether the document repeats it."""
-    names, kinds = ["digest", "id", "again"], [pa.int64(), pa.int64(), pa.bool_()]
+def _stretch_rows(min_words: int, rarity: Rarity):
+    """Per document and distinct stretch: digest, id, whether the document repeats it, and its bits."""
+    names, kinds = ["digest", "id", "again", "bits"], [pa.int64(), pa.int64(), pa.bool_(), pa.float32()]
 
     def flush(rows: list[tuple]) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
@@ -91,11 +140,13 @@ def _stretch_rows(min_words: int):
         for batch in batches:
             for number, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 first_end: dict[int, int] = {}
+                bits_of: dict[int, float] = {}
                 again: set[int] = set()
-                for start, end, digest in compared(list(units(text.as_py() or "")), min_words):
+                for start, end, digest, bits in compared(list(units(text.as_py() or "", rarity)), min_words, rarity.least):
+                    bits_of[digest] = bits
                     if start >= first_end.setdefault(digest, end):
                         again.add(digest)
-                rows.extend((digest, number, digest in again) for digest in first_end)
+                rows.extend((digest, number, digest in again, bits_of[digest]) for digest in first_end)
                 if len(rows) >= OUTPUT_ROWS:
                     yield flush(rows)
                     rows = []
@@ -105,16 +156,16 @@ def _stretch_rows(min_words: int):
     return read
 
 
-def cut(text: str, owners: dict[int, int], own_id: int, min_words: int) -> dict:
+def cut(text: str, owners: dict[int, int], own_id: int, min_words: int, rarity: Rarity) -> dict:
     """Remove every repeated stretch but those that ``own_id`` itself keeps.
 
     ``owners`` maps the digests of repeated stretches to the document that
     keeps them; there, the first place stays, and what overlaps it.
     """
-    parts = list(units(text))
+    parts = list(units(text, rarity))
     kept_in: list[int | None] = [None] * len(parts)
     first_end: dict[int, int] = {}
-    for start, end, digest in compared(parts, min_words):
+    for start, end, digest, _ in compared(parts, min_words, rarity.least):
         later = start >= first_end.setdefault(digest, end)
         if digest in owners and (later or owners[digest] != own_id):
             for i in range(start, end):
@@ -139,7 +190,7 @@ def without_repeated_passages(documents: DataFrame, min_words: int = 20, id_col:
     """The documents that lose a passage, with what stays of each.
 
     Repeated lines and sentences go one by one; ``min_words`` is the length
-    from which a repeated run goes whose units have one or two words each.
+    from which a repeated run goes whose units may each repeat by chance.
     Returns the id, ``text`` (what stays), ``removed`` (start, end and
     ``kept_in``, the first document that holds the passage) and ``kept`` (start and
     end in the original text), all in characters. Documents without repeated
@@ -148,13 +199,17 @@ def without_repeated_passages(documents: DataFrame, min_words: int = 20, id_col:
     """
     ship_package(documents.sparkSession)
     texts = documents.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    held = staged(texts.mapInArrow(_stretch_rows(min_words), "digest long, id long, again boolean"), "passage-units")
-    repeated = (
-        held.groupBy("digest").agg(F.min("id").alias("owner"), F.count(F.lit(1)).alias("n"), F.max("again").alias("again"))
-        .where("n > 1 OR again").select("digest", "owner")
+    rarity = word_rarity(texts)
+    held = staged(texts.mapInArrow(_stretch_rows(min_words, rarity), "digest long, id long, again boolean, bits float"), "passage-units")
+    by_chance = F.col("bits") < F.lit(rarity.least).cast("float") - F.log2(F.greatest("n", F.lit(2)) / 2)
+    repeated = staged(
+        held.groupBy("digest").agg(F.min("id").alias("owner"), F.count(F.lit(1)).alias("n"), F.max("again").alias("again"),
+                                   F.max("bits").alias("bits"))
+        .where("n > 1 OR again").where(~by_chance).select("digest", "owner", "n"),
+        "repeated-passages",
     )
     to_cut = staged(
-        held.join(repeated, "digest").where("id <> owner OR again")
+        attach_groups(held.select("digest", "id", "again"), repeated, "digest", "n").where("id <> owner OR again")
         .groupBy("id").agg(F.collect_list(F.struct("digest", "owner")).alias("owners"))
         .select("id", "owners.digest", "owners.owner"),
         "repeated-units",
@@ -163,7 +218,7 @@ def without_repeated_passages(documents: DataFrame, min_words: int = 20, id_col:
 
     @F.pandas_udf(f"text string, removed array<struct<start:int,end:int,kept_in:long>>, kept array<{span}>")
     def rest(number: pd.Series, text: pd.Series, digest: pd.Series, owner: pd.Series) -> pd.DataFrame:
-        rows = [cut(t or "", dict(zip(d.tolist(), o.tolist())), n, min_words) for n, t, d, o in zip(number, text, digest, owner)]
+        rows = [cut(t or "", dict(zip(d.tolist(), o.tolist())), n, min_words, rarity) for n, t, d, o in zip(number, text, digest, owner)]
         return pd.DataFrame(rows, columns=["text", "removed", "kept"])
 
     parts = texts.join(to_cut, "id").select("id", rest.asNondeterministic()("id", "text", "digest", "owner").alias("rest"))
