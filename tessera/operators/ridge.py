@@ -70,7 +70,7 @@ def window_statistics(
     seq_len: int,
     pred_len: int,
     splits: Sequence[str] = ("train", "val"),
-    block_rows: int = 8192,
+    block_rows: int = 2048,
     outputs: Sequence[str] | None = None,
 ) -> DataFrame:
     """Summed statistics per (series, split), in parts (series, split, part, v).
@@ -206,7 +206,7 @@ def score_windows(
     label_len: int,
     pred_len: int,
     split: str = "test",
-    block_rows: int = 8192,
+    block_rows: int = 2048,
 ) -> DataFrame:
     """Forecast every window of ``split``: one row per (series, window, step,
     channel) with ``pred`` (NULL when x holds a NULL) and ``actual``."""
@@ -242,21 +242,17 @@ def predict_windows(windows: DataFrame, models: DataFrame, pred_len: int, n_chan
         ]
     )
 
-    def apply(batches):
-        for pdf in batches:
-            rows = []
-            for _, r in pdf.iterrows():
-                x = np.array([[np.nan if v is None else v for v in row] for row in r["x"]], dtype="float64").ravel()
-                if r["w"] is None:
-                    pred = np.full(pred_len * n_channels, np.nan)
-                else:
-                    w = np.asarray(r["w"], dtype="float64").reshape(len(x), pred_len * n_channels)
-                    pred = x @ w + np.asarray(r["b"], dtype="float64")
-                if np.isnan(x).any():
-                    pred[:] = np.nan
-                for k, value in enumerate(pred):
-                    rows.append((r[SERIES], k // n_channels + 1, k % n_channels, float(value)))
-            yield pd.DataFrame(rows, columns=[f.name for f in out_schema.fields])
-
-    out = joined.mapInPandas(apply, out_schema)
+    def apply(one: pd.DataFrame) -> pd.DataFrame:
+        r = one.iloc[0]
+        x = np.array([[np.nan if v is None else v for v in row] for row in r["x"]], dtype="float64").ravel()
+        if r["w"] is None or np.isnan(x).any():
+            pred = np.full(pred_len * n_channels, np.nan)
+        else:
+            w = np.asarray(r["w"], dtype="float64").reshape(len(x), pred_len * n_channels)
+            pred = x @ w + np.asarray(r["b"], dtype="float64")
+        k = np.arange(len(pred))
+        return pd.DataFrame({SERIES: r[SERIES], "step": k // n_channels + 1, "channel": k % n_channels, "pred": pred})
+
+    # A model has a weight for every input and output, so a task holds one series' at a time.
+    out = joined.groupBy(SERIES).applyInPandas(apply, out_schema)
     return out.withColumn("pred", F.when(F.isnan("pred"), F.lit(None).cast("double")).otherwise(F.col("pred")))

@@ -22,3 +22,11 @@ def test_windows_are_slices_of_their_block(spark):
     out = sliding_arrays(rows, ["k"], "j", {"v": F.col("j")}, 3, F.lit(17), block_rows=8)
     assert "Window" not in _plan(out)
     assert {r["start"]: r["v"] for r in out.collect()} == {s: [s, s + 1, s + 2] for s in range(18)}
+
+
+def test_a_task_predicts_one_series_at_a_time(spark):
+    windows = spark.createDataFrame([("a", [[1.0], [2.0]]), ("b", [[1.0], [None]])], "series_id string, x array<array<double>>")
+    models = spark.createDataFrame([(s, [1.0, 10.0], [0.5]) for s in "ab"], "series_id string, w array<double>, b array<double>")
+    out = ridge.predict_windows(windows, models, 1, 1)
+    assert "FlatMapGroupsInPandas" in _plan(out)
+    assert sorted(map(tuple, out.collect())) == [("a", 1, 0, 21.5), ("b", 1, 0, None)]
