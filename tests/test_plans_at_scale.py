@@ -30,3 +30,11 @@ def test_a_task_predicts_one_series_at_a_time(spark):
     out = ridge.predict_windows(windows, models, 1, 1)
     assert "FlatMapGroupsInPandas" in _plan(out)
     assert sorted(map(tuple, out.collect())) == [("a", 1, 0, 21.5), ("b", 1, 0, None)]
+
+
+def test_batch_files_hold_repeated_rows_compactly(spark, tmp_path):
+    windows = spark.range(64).select(F.lit("a").alias("series_id"), F.lit("test").alias("split"), F.col("id").alias("window_id"),
+                                     F.transform(F.sequence("id", F.col("id") + 99), F.sin).alias("x"))
+    assert FC.write_training_batches(windows, str(tmp_path / "b"), 32, 1).count() == 2
+    values = [pq.ParquetFile(f).metadata.row_group(0).column(k) for f in (tmp_path / "b").rglob("*.parquet") for k in range(3)]
+    assert values and all(c.compression == "ZSTD" for c in values)
