@@ -17,6 +17,20 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_rows_with_one_version_are_read_as_stored(spark, tmp_path):
+    path, key = str(tmp_path / "t"), {"key": True}
+    schema = T.StructType([T.StructField("_ts", T.TimestampType(), False, {"version": True}), T.StructField("trade_date", T.DateType(), False, key),
+                           T.StructField("symbol", T.StringType(), False, key), T.StructField("close", T.DoubleType())])
+    rows = spark.createDataFrame([(dt.date(2024, 1, d), "000010", float(d)) for d in (2, 3)], "trade_date date, symbol string, close double")
+    sinks.create_table(spark, path, schema)
+    sinks.versioned_insert(spark, rows, path, schema, dt.datetime(2025, 1, 1), partition_by=None)
+    once = RF.newest_rows(spark, path)
+    assert "Exchange" not in _plan(once) and once.count() == 2
+    sinks.versioned_insert(spark, rows.limit(1).withColumn("close", F.lit(9.0)), path, schema, dt.datetime(2025, 1, 2), partition_by=None)
+    newest = {r["close"] for r in RF.newest_rows(spark, path).collect()}
+    assert len(newest) == 2 and 9.0 in newest
+
+
 def test_windows_are_slices_of_their_block(spark):
     rows = spark.range(20).select(F.lit("a").alias("k"), F.col("id").alias("j"))
     out = sliding_arrays(rows, ["k"], "j", {"v": F.col("j")}, 3, F.lit(17), block_rows=8)
