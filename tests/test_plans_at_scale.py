@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.operators import ridge
+from tessera.operators.keyed import keyed_union
 from tessera.operators.series import sliding_arrays
 from tessera.plans import forecast as FC
 from tessera.plans import refresh as RF
@@ -31,6 +32,14 @@ def test_rows_with_one_version_are_read_as_stored(spark, tmp_path):
     assert len(newest) == 2 and 9.0 in newest
 
 
+def test_keys_of_a_union_are_not_broadcast(spark):
+    preferred = spark.createDataFrame([(1, "new"), (2, "new"), (2, "twice")], "k int, v string")
+    other = spark.createDataFrame([(2, "old"), (3, "old"), (None, "old")], "k int, v string")
+    out = keyed_union(preferred, other, ["k"])
+    assert "Broadcast" not in _plan(out)
+    assert {tuple(r) for r in out.collect()} == {(1, "new"), (2, "new"), (2, "twice"), (3, "old"), (None, "old")}
+
+
 def test_windows_are_slices_of_their_block(spark):
     rows = spark.range(20).select(F.lit("a").alias("k"), F.col("id").alias("j"))
     out = sliding_arrays(rows, ["k"], "j", {"v": F.col("j")}, 3, F.lit(17), block_rows=8)
