@@ -6,11 +6,15 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera import jobs
 from tessera.operators import ridge
 from tessera.operators.keyed import keyed_union
 from tessera.operators.series import sliding_arrays
+from tessera.plans import features as FE
 from tessera.plans import forecast as FC
 from tessera.plans import refresh as RF
+from tessera.plans.market import with_bars
+from tessera.plans.outcomes import signal_outcomes
 from tessera.sources import sinks
 
 
@@ -32,6 +36,34 @@ def test_rows_with_one_version_are_read_as_stored(spark, tmp_path):
     assert len(newest) == 2 and 9.0 in newest
 
 
+def test_the_feature_table_is_shuffled_by_symbol_once(spark, data_dir):
+    plan = _plan(FE.daily_features(*jobs._market(spark, f"{data_dir}/sf0.001"), jobs.CONFIG))
+    assert plan.count("Exchange hashpartitioning(symbol") == 2  # the rows, and the list of listed symbols
+    assert "SortMergeJoin" not in plan
+
+
+def test_bars_meet_listed_days(spark):
+    d1, d2, d3 = (dt.date(2024, 1, d) for d in (2, 3, 4))
+    listed = spark.createDataFrame([(d1, "a", 1), (d2, "a", 2), (d2, "a", 2), (d3, "a", 3), (d1, None, 4)], "trade_date date, symbol string, n int")
+    bars = spark.createDataFrame([(d1, "a", 1.0, 10), (d2, "a", None, 20), (d1, "b", 3.0, 30), (d1, None, 4.0, 40)],
+                                 "trade_date date, symbol string, close double, volume int")
+    got = sorted(tuple(r) for r in with_bars(listed, bars).select("n", "symbol", "close", "volume").collect())
+    assert got == [(1, "a", 1.0, 10), (2, "a", None, 20), (2, "a", None, 20), (3, "a", None, None), (4, None, None, None)]
+
+
+def test_outcomes_use_the_shuffle_that_finds_the_newest_rows(spark, tmp_path):
+    path, key = str(tmp_path / "t"), {"key": True}
+    schema = T.StructType([T.StructField("_ts", T.TimestampType(), False, {"version": True}), T.StructField("trade_date", T.DateType(), False, key),
+                           T.StructField("symbol", T.StringType(), False, key), *(T.StructField(c, T.DoubleType()) for c in ("up", "return_1", "excess_return_1"))])
+    rows = spark.createDataFrame([(dt.date(2024, 1, d), "000010", 1.0, float(d), 0.0) for d in (2, 3)],
+                                 "trade_date date, symbol string, up double, return_1 double, excess_return_1 double")
+    for day, r in ((1, rows), (2, rows.withColumn("return_1", F.lit(9.0)))):
+        sinks.versioned_insert(spark, r, path, schema, dt.datetime(2025, 1, day), partition_by=None)
+    out = signal_outcomes(RF.newest_rows(spark, path, ["trade_date", "symbol", "up", "return_1", "excess_return_1"]), ["up"], [1])
+    assert _plan(out).count("hashpartitioning(symbol") == 1 and "hashpartitioning(trade_date" not in _plan(out)
+    assert [tuple(r) for r in out.collect()] == [("up", 1, 1, 2, 1, 9.0, 0.0, 0.0)]
+
+
 def test_keys_of_a_union_are_not_broadcast(spark):
     preferred = spark.createDataFrame([(1, "new"), (2, "new"), (2, "twice")], "k int, v string")
     other = spark.createDataFrame([(2, "old"), (3, "old"), (None, "old")], "k int, v string")
