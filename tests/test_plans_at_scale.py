@@ -64,6 +64,15 @@ def test_outcomes_use_the_shuffle_that_finds_the_newest_rows(spark, tmp_path):
     assert [tuple(r) for r in out.collect()] == [("up", 1, 1, 2, 1, 9.0, 0.0, 0.0)]
 
 
+def test_only_restated_symbols_are_matched_with_stored_ranks(spark):
+    day = dt.date(2024, 1, 2)
+    bars = spark.createDataFrame([(day, "000010", 1.0), (day, "000020", 2.0)], "trade_date date, symbol string, close double")
+    stored = spark.createDataFrame([(day, f"A0000{k}0", k, 0.5, k, 0.5) for k in (1, 2)], "trade_date date, symbol string, cap_rank int, cap_rank_pct double, value_rank int, value_rank_pct double")
+    out = RF.reuse_stored_ranks(bars, stored, spark.createDataFrame([("000020",)], "symbol string"))
+    assert _plan(out).count("LeftSemi") == 2
+    assert [tuple(r) for r in out.select("symbol", "close", "cap_rank").collect()] == [("000020", 2.0, 2.0)]
+
+
 def test_keys_of_a_union_are_not_broadcast(spark):
     preferred = spark.createDataFrame([(1, "new"), (2, "new"), (2, "twice")], "k int, v string")
     other = spark.createDataFrame([(2, "old"), (3, "old"), (None, "old")], "k int, v string")
