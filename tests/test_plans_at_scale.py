@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera import jobs
-from tessera.operators import ridge
+from tessera.operators import keyed, ridge
 from tessera.operators.keyed import keyed_union
 from tessera.operators.series import sliding_arrays
 from tessera.plans import features as FE
@@ -102,3 +102,23 @@ def test_batch_files_hold_repeated_rows_compactly(spark, tmp_path):
     assert FC.write_training_batches(windows, str(tmp_path / "b"), 32, 1).count() == 2
     values = [pq.ParquetFile(f).metadata.row_group(0).column(k) for f in (tmp_path / "b").rglob("*.parquet") for k in range(3)]
     assert values and all(c.compression == "ZSTD" for c in values)
+
+
+def test_only_rows_of_repeated_hashes_are_grouped_by_their_whole_key(spark, monkeypatch):
+    rows = spark.createDataFrame([("x", "1", 1), ("x", "1", 1), ("x", "1", None), ("x", "2", 1), ("x", "2", None), ("y", "1", 1), (None, "1", 1), (None, "1", 2)],
+                                 "a string, b string, v int")
+    out = keyed.duplicate_keys(rows, ["a", "b"], "v")
+    grouped, _, read = _plan(out).partition("LeftSemi")
+    assert "HashAggregate(keys=[a#" in grouped and "HashAggregate(keys=[_hash#" in read and "HashAggregate(keys=[a#" not in read
+    assert [tuple(r) for r in out.collect()] == [("x", "1", 2, 3)]
+    monkeypatch.setattr(keyed.F, "xxhash64", lambda *key: F.lit(7).cast("long"))  # all keys share one hash
+    assert [tuple(r) for r in keyed.duplicate_keys(rows, ["a", "b"], "v").collect()] == [("x", "1", 2, 3)]
+
+
+def test_rows_of_a_frequent_key_are_counted_over_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(keyed, "ROWS_PER_PART", 3)
+    rows = spark.range(0, 40, 1, 8).select(F.when(F.col("id") < 30, "often").otherwise(F.col("id").cast("string")).alias("k"),
+                                           F.when(F.col("id") % 2 == 0, 1).alias("v"))
+    out = keyed.duplicate_keys(rows.unionByName(rows.where("k = '32'")), ["k"], "v")
+    assert _plan(out).count("BroadcastHashJoin") == 1  # tells which keys are frequent
+    assert sorted(tuple(r) for r in out.collect()) == [("32", 2, 2), ("often", 15, 30)]
